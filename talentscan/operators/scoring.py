@@ -300,3 +300,13 @@ SELECT coalesce(y.player_id, e.player_id) AS player_id,
 FROM (SELECT player_id FROM cohort_players WHERE age <= 18) y
 FULL JOIN (SELECT player_id FROM eligible_players) e ON y.player_id = e.player_id"""
 )
+
+
+def report_sql(as_of: str) -> str:
+    """Reference SQL for the cleaned report at one run date."""
+    return "WITH " + _scoring_sql(as_of=as_of) + " " + _clean_sql("report_rows")
+
+
+def gem_scores_sql(as_of: str) -> str:
+    """Reference SQL for the scores before cleaning at one run date."""
+    return "WITH " + _scoring_sql(as_of=as_of) + " SELECT * FROM gem_scores"

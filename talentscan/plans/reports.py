@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talentscan.config import STANDARD_RUN_DATE
 from talentscan.operators import players, scoring, views
+from talentscan.operators.ingest import CURRENT_APPEARANCES_SQL, PLAYER_PROFILES_SQL
+from talentscan.operators.players import PLAYER_TOTALS_SQL
 from talentscan.plans.scouting import RunDate, load_current_appearances, load_profiles, scored
 
 
@@ -104,3 +106,41 @@ def report_backfill(
     totals = players.with_rates(players.player_totals(load_current_appearances(spark, tables_dir)))
     dates = views.weekly_run_dates(first, last)
     return views.backfill_scores(load_profiles(spark, tables_dir), totals, dates)
+
+
+# Reference SQL (DuckDB).
+REPORT_DIFF_SQL = (
+    "WITH a AS (" + scoring.gem_scores_sql("2026-06-01") + "), b AS (" + scoring.gem_scores_sql("2026-12-01") + ")"
+    + """
+SELECT coalesce(a.player_id, b.player_id) AS player_id,
+  CASE WHEN a.player_id IS NOT NULL AND b.player_id IS NOT NULL THEN 'stayed'
+       WHEN b.player_id IS NOT NULL THEN 'entered' ELSE 'left' END AS status,
+  a.gem_score AS score_a, b.gem_score AS score_b, b.gem_score - a.gem_score AS score_change
+FROM a FULL JOIN b ON a.player_id = b.player_id"""
+)
+
+REPORT_BACKFILL_SQL = "WITH " + CURRENT_APPEARANCES_SQL + "," + PLAYER_PROFILES_SQL + "," + PLAYER_TOTALS_SQL + """
+, run_dates AS (
+  SELECT CAST(d AS DATE) AS as_of FROM generate_series(DATE '2026-01-05', DATE '2026-12-28', INTERVAL 7 DAY) t(d)),
+aged AS (
+  SELECT r.as_of, p.*, CAST(floor(datediff('day', p.date_of_birth, r.as_of) / 365.25::DOUBLE) AS BIGINT) AS age
+  FROM player_profiles p, run_dates r WHERE p.position = 'Attack'),
+feat AS (
+  SELECT a.as_of, a.player_id, a.age,
+    t.total_goals / NULLIF(t.total_minutes, 0) * 90 AS goals_p90,
+    t.total_assists / NULLIF(t.total_minutes, 0) * 90 AS assists_p90,
+    t.mean_yellows / NULLIF(t.total_minutes, 0) * 90 AS yellows_p90,
+    t.mean_reds / NULLIF(t.total_minutes, 0) * 90 AS reds_p90,
+    CAST(CASE WHEN t.european_appearances >= 10 THEN 1 ELSE 0 END AS DOUBLE) AS euro_bonus,
+    CAST(CASE WHEN a.foot = 'both' THEN 1 ELSE 0 END AS DOUBLE) AS ambi_bonus,
+    CAST(CASE WHEN a.sub_position IS NOT NULL AND a.sub_position NOT IN ('Right Winger', 'Left Winger')
+      AND a.height_in_cm > 182 THEN 1 ELSE 0 END AS DOUBLE) AS height_bonus,
+    CAST(CASE WHEN datediff('day', a.as_of, a.contract_expiration_date) < 365 THEN 1 ELSE 0 END AS DOUBLE)
+      AS contract_bonus
+  FROM aged a JOIN player_totals t ON a.player_id = t.player_id
+  WHERE a.age BETWEEN 16 AND 23 AND t.total_minutes / NULLIF(t.distinct_years, 0) >= 450)
+SELECT as_of, player_id, age,
+  goals_p90 * 5.0::DOUBLE + assists_p90 * 3.0::DOUBLE + ambi_bonus * 2.0::DOUBLE + height_bonus * 1.0::DOUBLE
+    + euro_bonus * 1.0::DOUBLE + contract_bonus * 0.5::DOUBLE + yellows_p90 * (-1.0)::DOUBLE
+    + reds_p90 * (-5.0)::DOUBLE AS gem_score
+FROM feat"""
