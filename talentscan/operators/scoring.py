@@ -53,9 +53,15 @@ def age_bands(cohort: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
     return cohort.select("player_id", "age", band.alias("age_band"))
 
 
-def cohort_totals(cohort: DataFrame, current: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
-    """Cohort players with appearances, joined to their totals and rates."""
-    totals = with_rates(player_totals(current, config), config)
+def cohort_totals(
+    cohort: DataFrame, current: DataFrame | None, config: ScoringConfig = DEFAULT, totals: DataFrame | None = None
+) -> DataFrame:
+    """Cohort players with appearances, joined to their totals and rates.
+
+    Pass ``totals`` (columns of ``player_totals``) to score from totals kept
+    elsewhere, such as incrementally maintained ones.
+    """
+    totals = with_rates(totals if totals is not None else player_totals(current, config), config)
     minutes_per_year = F.try_divide(F.col("total_minutes"), F.col("distinct_years"))
     return cohort.join(totals, "player_id").withColumn("average_minutes_per_year", minutes_per_year)
 
@@ -99,14 +105,18 @@ def profile_bonuses(
 
 
 def scored_players(
-    cohort: DataFrame, current: DataFrame, as_of: dt.date | str, config: ScoringConfig = DEFAULT
+    cohort: DataFrame,
+    current: DataFrame | None,
+    as_of: dt.date | str,
+    config: ScoringConfig = DEFAULT,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Eligible cohort players with every profile column, features and ``gem_score``.
 
     This is the fused scoring plan; the feature, score and report queries are
     projections of it.
     """
-    eligible = cohort_totals(cohort, current, config).filter(is_eligible(config))
+    eligible = cohort_totals(cohort, current, config, totals).filter(is_eligible(config))
     featured = eligible.select("*", *bonus_columns(as_of, config))
     return featured.withColumn("gem_score", S.weighted_score(config.weights))
 

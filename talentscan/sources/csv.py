@@ -19,10 +19,17 @@ from pyspark.sql import functions as F
 _NULL_SPELLING = "\u0000"
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Every field as text, columns selected by header name; extra columns are ignored."""
+def read_csv_text(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Every field as text, columns selected by header name; extra columns are ignored.
+
+    Files are split across tasks unless ``multi_line`` is set, which is only
+    needed when quoted fields contain line breaks.
+    """
     df = (
         spark.read.option("header", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("nullValue", _NULL_SPELLING)
         .option("enforceSchema", False)

@@ -17,6 +17,7 @@ twice changes nothing, and how rows are split into batches does not matter.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,11 +55,19 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    """Inserts unknown ids and replaces stored rows only by later versions."""
+    """Inserts unknown ids and replaces stored rows only by later versions.
+
+    The first merge into a path that holds no store yet creates it.
+    """
     checkpoint_root(spark)
+    try:
+        existing = spark.read.parquet(path)
+    except AnalysisException:
+        write_base(batch, path)
+        return
     incoming = batch.withColumn(BUCKET_COLUMN, store_bucket(F.col("appearance_id")))
     touched = incoming.select(BUCKET_COLUMN).distinct()
-    stored = spark.read.parquet(path).join(touched, BUCKET_COLUMN, "left_semi")
+    stored = existing.join(touched, BUCKET_COLUMN, "left_semi")
     columns = incoming.columns
     combined = stored.select(*columns).unionByName(incoming)
     merged = latest_version(combined.drop(BUCKET_COLUMN), "appearance_id", "scraped_at").withColumn(
