@@ -151,6 +151,46 @@ def youth_exemption(
     return both.select("player_id", via.alias("via"))
 
 
+def cohort_appearances(cohort: DataFrame, current: DataFrame) -> DataFrame:
+    """Every current appearance of a cohort player, with age and game year.
+
+    A row-level join of the appearance fact with the player-grain cohort;
+    adaptive execution broadcasts the cohort when its measured size allows,
+    and splits a player with an outsized share of rows otherwise.
+    """
+    return current.join(cohort.select("player_id", "age"), "player_id").select(
+        "appearance_id",
+        "player_id",
+        "age",
+        "date",
+        F.year("date").alias("year"),
+        "competition_id",
+        "minutes_played",
+        "goals",
+        "assists",
+    )
+
+
+def match_features(scored: DataFrame, current: DataFrame) -> DataFrame:
+    """Per-game rows of eligible players: their rates and profile fanned out to each game."""
+    per_player = scored.select(
+        "player_id", "goals_p90", "assists_p90", "sub_position", "foot", "height_in_cm", "contract_expiration_date"
+    )
+    return current.join(per_player, "player_id").select(
+        "appearance_id",
+        "player_id",
+        "goals_p90",
+        "assists_p90",
+        "sub_position",
+        "foot",
+        "height_in_cm",
+        "contract_expiration_date",
+        "competition_id",
+        "yellow_cards",
+        "red_cards",
+    )
+
+
 REPORT_COLUMNS = (
     "player_id",
     *FEATURES,
@@ -320,3 +360,20 @@ def report_sql(as_of: str) -> str:
 def gem_scores_sql(as_of: str) -> str:
     """Reference SQL for the scores before cleaning at one run date."""
     return "WITH " + _scoring_sql(as_of=as_of) + " SELECT * FROM gem_scores"
+
+COHORT_APPEARANCES_SQL = (
+    "WITH "
+    + SCORING_SQL
+    + """
+SELECT a.appearance_id, a.player_id, c.age, a.date, CAST(year(a.date) AS INTEGER) AS year, a.competition_id,
+  a.minutes_played, a.goals, a.assists
+FROM current_appearances a JOIN cohort_players c ON a.player_id = c.player_id"""
+)
+MATCH_FEATURES_SQL = (
+    "WITH "
+    + SCORING_SQL
+    + """
+SELECT a.appearance_id, a.player_id, s.goals_p90, s.assists_p90, s.sub_position, s.foot, s.height_in_cm,
+  s.contract_expiration_date, a.competition_id, a.yellow_cards, a.red_cards
+FROM current_appearances a JOIN scored s ON a.player_id = s.player_id"""
+)

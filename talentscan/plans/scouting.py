@@ -115,3 +115,12 @@ def gem_scores_documented(spark: SparkSession, tables_dir: str, as_of: RunDate =
 def report(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
     """The cleaned 19-column report for one run date, without writing it."""
     return scoring.scouting_report(scored(spark, tables_dir, as_of), as_of)
+
+
+def cohort_appearances(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
+    cohort = cohort_players(spark, tables_dir, as_of)
+    return scoring.cohort_appearances(cohort, load_current_appearances(spark, tables_dir))
+
+
+def match_features(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
+    return scoring.match_features(scored(spark, tables_dir, as_of), load_current_appearances(spark, tables_dir))
