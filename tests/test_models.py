@@ -72,3 +72,38 @@ def test_undervalued_ranks_are_distinct_and_ordered(spark):
     by_rank = sorted(rows, key=lambda r: r.undervalued_rank)
     gaps = [r.log_gap for r in by_rank]
     assert gaps == sorted(gaps, reverse=True)
+
+
+def test_similar_players_match_brute_force(spark):
+    from .compare import assert_same
+    from .conftest import duck
+
+    for folder in ("sf0.01", "odd"):
+        path = tables_dir(folder)
+        assert_same(model_jobs.similar_players(spark, path), duck(path).sql(model_jobs.SIMILAR_PLAYERS_SQL).df())
+
+
+def test_neighbours_with_duplicates_and_outliers(spark):
+    from talentscan.operators.similarity import nearest_neighbours
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for pid in range(300):
+        if pid < 120:
+            a, b, c = 0.0, 0.0, 0.0  # a large group of identical points
+        elif pid < 125:
+            a, b, c = 40.0 + pid, -30.0, 2.0  # far outliers
+        else:
+            a, b, c = (float(v) for v in rng.normal(0, 1, 3))
+        rows.append((pid, a, b, c))
+    df = spark.createDataFrame(rows, "player_id long, a double, b double, c double")
+    got = {(r.player_id, r.neighbor_rank): (r.neighbor_id, r.distance) for r in nearest_neighbours(
+        df, ["a", "b", "c"], ["a", "b"], 5).collect()}
+    pts = np.array([[r[1], r[2], r[3]] for r in rows])
+    for i in range(len(rows)):
+        d = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
+        order = sorted((d[j], j) for j in range(len(rows)) if j != i)[:5]
+        for rank, (dist, j) in enumerate(order, start=1):
+            nid, gd = got[(i, rank)]
+            assert math.isclose(gd, dist, abs_tol=1e-9)
+            assert nid == j or math.isclose(d[nid], dist, abs_tol=1e-12)
