@@ -98,8 +98,16 @@ def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:
     return latest.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in df.columns])
 
 
-def current_appearances(typed: DataFrame) -> DataFrame:
-    """One row per appearance_id: its latest scrape, counters unchanged."""
+def current_appearances(typed: DataFrame, columns=None) -> DataFrame:
+    """One row per appearance_id: its latest scrape, counters unchanged.
+
+    ``columns`` narrows the rows before the reduction (the id and scrape time
+    are always kept). Rows equal in id and scrape time are identical, so the
+    result is the same, and the scan reads only the columns a job needs.
+    """
+    if columns is not None:
+        keep = ["appearance_id", "scraped_at", *[c for c in columns if c not in ("appearance_id", "scraped_at")]]
+        typed = typed.select(*keep)
     return latest_version(typed, "appearance_id", "scraped_at")
 
 

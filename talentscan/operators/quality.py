@@ -24,14 +24,8 @@ PARSE_RULES = {
 }
 
 
-def column_profile(table_name: str, df: DataFrame) -> DataFrame:
-    """Null, blank, unparseable and distinct counts for every column of one table.
-
-    The table is unpivoted to (column, value) pairs and counted per distinct
-    value first; a value repeated in a third of the rows collapses to one row
-    in the partial aggregation, and the parse rules run once per distinct value.
-    """
-    fields = df.schema.fields
+def _long_values(table_name: str, df: DataFrame) -> DataFrame:
+    """Unpivots a table to (table_name, column_name, value as text, is_text)."""
     pairs = F.array(
         *[
             F.struct(
@@ -39,37 +33,44 @@ def column_profile(table_name: str, df: DataFrame) -> DataFrame:
                 F.col(f.name).cast("string").alias("value"),
                 F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
             )
-            for f in fields
+            for f in df.schema.fields
         ]
     )
-    long = df.select(F.explode(pairs).alias("p")).select("p.*")
-    per_value = long.groupBy("column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
+    return df.select(F.lit(table_name).alias("table_name"), F.explode(pairs).alias("p")).select(
+        "table_name", "p.*"
+    )
+
+
+def data_quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Null, blank, unparseable and distinct counts for every column of several tables.
+
+    All tables are unpivoted to (table, column, value) rows and counted per
+    distinct value in one aggregation: a value repeated in a third of the
+    rows collapses to one row in the map-side partial aggregation, and the
+    parse rules then run once per distinct value. A second aggregation
+    folds the distinct values into one row per (table, column).
+    """
+    frames = [_long_values(name, df) for name, df in tables.items()]
+    long = frames[0]
+    for frame in frames[1:]:
+        long = long.unionByName(frame)
+    per_value = long.groupBy("table_name", "column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
     blank = F.col("is_text") & F.col("value").isNotNull() & (F.trim(F.col("value")) == "")
     invalid = F.lit(False)
     for (table, column), rule in PARSE_RULES.items():
-        if table != table_name:
-            continue
         parsed = lenient_date(F.col("value")) if rule == "date" else lenient_number(F.col("value"))
         bad = F.col("value").isNotNull() & ~blank & parsed.isNull()
-        invalid = F.when(F.col("column_name") == column, bad).otherwise(invalid)
-    flagged = per_value.select("column_name", "value", "n", blank.alias("_blank"), invalid.alias("_invalid"))
-    return flagged.groupBy("column_name").agg(
-        F.lit(table_name).alias("table_name"),
+        invalid = F.when((F.col("table_name") == table) & (F.col("column_name") == column), bad).otherwise(invalid)
+    flagged = per_value.select(
+        "table_name", "column_name", "value", "n", blank.alias("_blank"), invalid.alias("_invalid")
+    )
+    return flagged.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
         F.coalesce(F.sum(F.when(F.col("_blank"), F.col("n"))), F.lit(0)).alias("blank_count"),
         F.coalesce(F.sum(F.when(F.col("_invalid"), F.col("n"))), F.lit(0)).alias("invalid_count"),
         F.count("value").alias("distinct_count"),
-    ).select("table_name", "column_name", "row_count", "null_count", "blank_count", "invalid_count", "distinct_count")
-
-
-def data_quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Column profiles of several tables, one row per (table, column)."""
-    profiles = [column_profile(name, df) for name, df in tables.items()]
-    out = profiles[0]
-    for p in profiles[1:]:
-        out = out.unionByName(p)
-    return out
+    )
 
 
 def duplicate_player_profiles(raw: DataFrame) -> DataFrame:

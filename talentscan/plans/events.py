@@ -22,11 +22,13 @@ def card_events_per_player(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def card_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events.card_reconciliation(load_current_appearances(spark, tables_dir), load_clean_events(spark, tables_dir))
+    current = load_current_appearances(spark, tables_dir, ("game_id", "player_id", "yellow_cards", "red_cards"))
+    return events.card_reconciliation(current, load_clean_events(spark, tables_dir))
 
 
 def goal_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events.goal_reconciliation(load_current_appearances(spark, tables_dir), load_clean_events(spark, tables_dir))
+    current = load_current_appearances(spark, tables_dir, ("game_id", "player_id", "goals"))
+    return events.goal_reconciliation(current, load_clean_events(spark, tables_dir))
 
 
 def goals_by_minute_band(spark: SparkSession, tables_dir: str) -> DataFrame:

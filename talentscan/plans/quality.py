@@ -18,4 +18,7 @@ def duplicate_player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def orphan_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.orphan_appearances(load_current_appearances(spark, tables_dir), read_table(spark, tables_dir, "players"))
+    return quality.orphan_appearances(
+        load_current_appearances(spark, tables_dir, ("player_id", "date", "minutes_played")),
+        read_table(spark, tables_dir, "players"),
+    )

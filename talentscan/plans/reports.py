@@ -10,7 +10,7 @@ from talentscan.config import STANDARD_RUN_DATE
 from talentscan.operators import players, scoring, views
 from talentscan.operators.ingest import CURRENT_APPEARANCES_SQL, PLAYER_PROFILES_SQL
 from talentscan.operators.players import PLAYER_TOTALS_SQL
-from talentscan.plans.scouting import RunDate, load_current_appearances, load_profiles, scored
+from talentscan.plans.scouting import SCORING_COLUMNS, RunDate, load_current_appearances, load_profiles, scored
 
 
 def top_gems(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE, k: int = 5) -> DataFrame:
@@ -103,7 +103,7 @@ def report_backfill(
     last: dt.date = dt.date(2026, 12, 28),
 ) -> DataFrame:
     """Scores at every weekly run date between ``first`` and ``last``."""
-    totals = players.with_rates(players.player_totals(load_current_appearances(spark, tables_dir)))
+    totals = players.with_rates(players.player_totals(load_current_appearances(spark, tables_dir, SCORING_COLUMNS)))
     dates = views.weekly_run_dates(first, last)
     return views.backfill_scores(load_profiles(spark, tables_dir), totals, dates)
 

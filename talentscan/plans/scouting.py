@@ -22,9 +22,27 @@ def load_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.player_profiles(ingest.typed_players(read_table(spark, tables_dir, "players")))
 
 
-def load_current_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest version of every scraped appearance."""
-    return ingest.current_appearances(ingest.typed_appearances(read_table(spark, tables_dir, "appearances")))
+# Appearance columns the player aggregates read.
+SCORING_COLUMNS = (
+    "player_id",
+    "date",
+    "competition_id",
+    "goals",
+    "assists",
+    "minutes_played",
+    "yellow_cards",
+    "red_cards",
+)
+
+
+def load_current_appearances(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    """The latest version of every scraped appearance, optionally only some columns.
+
+    Name the columns a job needs: the reduction keeps whole rows, so the
+    optimizer cannot prune columns through it on its own.
+    """
+    typed = ingest.typed_appearances(read_table(spark, tables_dir, "appearances"))
+    return ingest.current_appearances(typed, columns)
 
 
 def scored(
@@ -32,7 +50,9 @@ def scored(
 ) -> DataFrame:
     """The fused scoring plan for one run date (see ``scoring.scored_players``)."""
     cohort = scoring.cohort_members(load_profiles(spark, tables_dir), as_of, config)
-    return scoring.scored_players(cohort, load_current_appearances(spark, tables_dir), as_of, config)
+    return scoring.scored_players(
+        cohort, load_current_appearances(spark, tables_dir, SCORING_COLUMNS), as_of, config
+    )
 
 
 def typed_players(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,23 +68,23 @@ def current_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def per90_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.per90_rates(load_current_appearances(spark, tables_dir))
+    return players.per90_rates(load_current_appearances(spark, tables_dir, SCORING_COLUMNS))
 
 
 def card_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.card_rates(load_current_appearances(spark, tables_dir), "mean")
+    return players.card_rates(load_current_appearances(spark, tables_dir, SCORING_COLUMNS), "mean")
 
 
 def card_rates_per90(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.card_rates(load_current_appearances(spark, tables_dir), "per90")
+    return players.card_rates(load_current_appearances(spark, tables_dir, SCORING_COLUMNS), "per90")
 
 
 def career_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.career_totals(load_current_appearances(spark, tables_dir))
+    return players.career_totals(load_current_appearances(spark, tables_dir, SCORING_COLUMNS))
 
 
 def european_appearance_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.european_appearance_counts(load_current_appearances(spark, tables_dir))
+    return players.european_appearance_counts(load_current_appearances(spark, tables_dir, SCORING_COLUMNS))
 
 
 def cohort_players(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
@@ -77,7 +97,7 @@ def age_bands(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RU
 
 def playing_time(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
     cohort = cohort_players(spark, tables_dir, as_of)
-    return scoring.playing_time(cohort, load_current_appearances(spark, tables_dir))
+    return scoring.playing_time(cohort, load_current_appearances(spark, tables_dir, SCORING_COLUMNS))
 
 
 def eligible_players(
@@ -85,17 +105,17 @@ def eligible_players(
 ) -> DataFrame:
     cohort = cohort_players(spark, tables_dir, as_of)
     config = ScoringConfig(min_minutes=min_minutes)
-    return scoring.eligible_players(cohort, load_current_appearances(spark, tables_dir), config)
+    return scoring.eligible_players(cohort, load_current_appearances(spark, tables_dir, SCORING_COLUMNS), config)
 
 
 def youth_exemption(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
     cohort = cohort_players(spark, tables_dir, as_of)
-    return scoring.youth_exemption(cohort, load_current_appearances(spark, tables_dir))
+    return scoring.youth_exemption(cohort, load_current_appearances(spark, tables_dir, SCORING_COLUMNS))
 
 
 def profile_bonuses(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
     cohort = cohort_players(spark, tables_dir, as_of)
-    return scoring.profile_bonuses(cohort, load_current_appearances(spark, tables_dir), as_of)
+    return scoring.profile_bonuses(cohort, load_current_appearances(spark, tables_dir, SCORING_COLUMNS), as_of)
 
 
 def feature_table(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
@@ -119,8 +139,12 @@ def report(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_D
 
 def cohort_appearances(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
     cohort = cohort_players(spark, tables_dir, as_of)
-    return scoring.cohort_appearances(cohort, load_current_appearances(spark, tables_dir))
+    current = load_current_appearances(
+        spark, tables_dir, ("player_id", "date", "competition_id", "minutes_played", "goals", "assists")
+    )
+    return scoring.cohort_appearances(cohort, current)
 
 
 def match_features(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
-    return scoring.match_features(scored(spark, tables_dir, as_of), load_current_appearances(spark, tables_dir))
+    current = load_current_appearances(spark, tables_dir, ("player_id", "competition_id", "yellow_cards", "red_cards"))
+    return scoring.match_features(scored(spark, tables_dir, as_of), current)
