@@ -1,6 +1,7 @@
 """Headered CSV in and out, bound by column name.
 
-Exports quote fields and double inner quotes. On reading, only an unquoted
+Exports quote fields, double inner quotes and keep surrounding spaces (Spark
+trims them by default when writing). On reading, only an unquoted
 empty field is NULL; a quoted empty field stays an empty string, so text
 survives a round trip exactly. Every file's header is checked against the
 first one, so a file with its columns in another order fails loudly instead
@@ -32,6 +33,8 @@ def read_csv_text(
         .option("multiLine", multi_line)
         .option("escape", '"')
         .option("nullValue", _NULL_SPELLING)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", False)
         .option("encoding", "UTF-8")
         .csv(path)
@@ -51,6 +54,8 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = True) -> None:
         .option("header", True)
         .option("escape", '"')
         .option("quoteAll", quote_all)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .csv(path)
     )

@@ -32,12 +32,21 @@ def test_csv_roundtrip_keeps_text_exactly(spark):
     from talentscan.sources.csv import read_csv_text, write_csv
 
     # Made-up rows with commas, quotes, Unicode, an empty text and a NULL.
-    rows = [(1, 'a "quoted", name', "Ünïcødé"), (2, "", None)]
+    rows = [(1, 'a "quoted", name', "Ünïcødé"), (2, "", None), (3, "  padded  ", " x")]
     df = spark.createDataFrame(rows, "id bigint, name string, club string")
     out = work_dir(spark, "csv-test")
     write_csv(df, out, quote_all=False)
+    write_csv(df, out + "-quoted", quote_all=True)
+    assert sorted(r.name for r in read_csv_text(spark, out + "-quoted", ["name"]).collect() if r.name) == [
+        "  padded  ",
+        'a "quoted", name',
+    ]
     back = read_csv_text(spark, out, ["id", "name", "club"]).collect()
-    assert sorted((r.id, r.name, r.club) for r in back) == [("1", 'a "quoted", name', "Ünïcødé"), ("2", "", None)]
+    assert sorted((r.id, r.name, r.club) for r in back) == [
+        ("1", 'a "quoted", name', "Ünïcødé"),
+        ("2", "", None),
+        ("3", "  padded  ", " x"),
+    ]
 
 
 def test_publish_leaves_no_stale_rows(spark):
