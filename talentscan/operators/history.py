@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from talentscan.config import DEFAULT, EUROPEAN_COMPETITIONS, STANDARD_RUN_DATE, ScoringConfig
 from talentscan.functions import scoring as S
+from talentscan.operators import ranking
 from talentscan.operators.ingest import CURRENT_APPEARANCES_SQL, PLAYER_PROFILES_SQL
 from talentscan.operators.scoring import SCORING_SQL
 
@@ -32,19 +33,48 @@ def season_player_stats(current: DataFrame) -> DataFrame:
 def rolling_form(current: DataFrame, games: int = 5) -> DataFrame:
     """Goals per 90 over each dated game and the player's previous ``games - 1`` games.
 
-    The frame is a sliding window of fixed size, so Spark keeps only that many
-    rows per player in memory while streaming through the sorted partition.
+    The window runs per (player, calendar year), so a player with an outsized
+    share of rows is spread over many tasks. The first games of a year need
+    the player's last games before that year: each year's last ``games - 1``
+    games (a salted top-k) are carried into every later year of the player,
+    the latest of them kept as context rows, and dropped after the window.
     """
-    dated = current.filter(F.col("date").isNotNull())
-    frame = Window.partitionBy("player_id").orderBy("date", "appearance_id").rowsBetween(-(games - 1), 0)
-    return dated.select(
+    lag = games - 1
+    dated = current.filter(F.col("date").isNotNull()).select(
+        "appearance_id", "player_id", "date", "minutes_played", "goals", F.year("date").alias("_year")
+    )
+    latest_first = [F.col("date").desc(), F.col("appearance_id").desc()]
+    tails = ranking.top_k_per_group(dated, ["player_id", "_year"], latest_first, lag, "appearance_id", "_t")
+    years = dated.select("player_id", F.col("_year").alias("_block")).distinct()
+    carried = tails.join(years, "player_id").filter(F.col("_year") < F.col("_block"))
+    context = ranking.top_k_per_group(
+        carried, ["player_id", "_block"], latest_first, lag, "appearance_id", "_c"
+    ).select(
+        "appearance_id", "player_id", "date", "minutes_played", "goals", "_block", F.lit(True).alias("_context")
+    )
+    own = dated.select(
+        "appearance_id", "player_id", "date", "minutes_played", "goals", F.col("_year").alias("_block"),
+        F.lit(False).alias("_context"),
+    )
+    frame = Window.partitionBy("player_id", "_block").orderBy("date", "appearance_id").rowsBetween(-lag, 0)
+    windowed = own.unionByName(context).select(
         "appearance_id",
         "player_id",
         "date",
+        "_context",
         F.count(F.lit(1)).over(frame).cast("int").alias("window_games"),
         F.coalesce(F.sum("minutes_played").over(frame), F.lit(0)).alias("window_minutes"),
         F.coalesce(F.sum("goals").over(frame), F.lit(0)).alias("window_goals"),
-    ).withColumn("form_p90", S.per_90(F.col("window_goals"), F.col("window_minutes")))
+    )
+    return windowed.filter(~F.col("_context")).select(
+        "appearance_id",
+        "player_id",
+        "date",
+        "window_games",
+        "window_minutes",
+        "window_goals",
+        S.per_90(F.col("window_goals"), F.col("window_minutes")).alias("form_p90"),
+    )
 
 
 def inactive_players(current: DataFrame, raw_players: DataFrame, as_of: dt.date | str, days: int = 180) -> DataFrame:
