@@ -15,6 +15,11 @@ from talentscan.config import DEFAULT, ScoringConfig
 from talentscan.functions.scoring import per_90
 
 
+def in_competitions(df: DataFrame, codes=None) -> DataFrame:
+    """Rows played in the given competitions (the European ones by default), codes matched exactly."""
+    return df.filter(F.col("competition_id").isin(*(codes or DEFAULT.european_codes)))
+
+
 def player_totals(current: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
     """One row per player with appearances: sums, means, counts and active years.
 

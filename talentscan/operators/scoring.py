@@ -191,6 +191,30 @@ def match_features(scored: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def per_game_features(matches: DataFrame, current_totals: DataFrame, as_of, config: ScoringConfig = DEFAULT):
+    """The eight features on every game row, as a per-game table before collapsing.
+
+    Card rates are each game's cards over career minutes, times 90; the
+    bonuses repeat per game. ``current_totals`` supplies career minutes and
+    European counts per player.
+    """
+    joined = matches.join(current_totals.select("player_id", "total_minutes", "european_appearances"), "player_id")
+    return joined.select(
+        "player_id",
+        "goals_p90",
+        "assists_p90",
+        S.per_90(F.col("yellow_cards"), F.col("total_minutes")).alias("yellows_p90"),
+        S.per_90(F.col("red_cards"), F.col("total_minutes")).alias("reds_p90"),
+        *bonus_columns(as_of, config),
+    )
+
+
+def collapse_features(per_game: DataFrame, columns=None) -> DataFrame:
+    """One row per player: the mean of each feature over its games, NULLs skipped."""
+    names = list(columns or [c for c in per_game.columns if c != "player_id"])
+    return per_game.groupBy("player_id").agg(*[F.avg(c).alias(c) for c in names])
+
+
 REPORT_COLUMNS = (
     "player_id",
     *FEATURES,

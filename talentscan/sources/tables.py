@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talentscan.sources.csv import read_csv_text
+
 TABLES = ("players", "appearances", "player_valuations", "game_events", "competitions", "clubs")
 
 
@@ -11,14 +13,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One raw table. Columns are pruned and filters pushed down by the optimizer."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One raw table. Parquet columns are pruned and filters pushed down by the optimizer.
+
+    ``fmt="csv"`` reads ``<name>.csv`` (a file or folder of headered CSV) with
+    every field as text, bound by header name.
+    """
+    if fmt == "csv":
+        return read_csv_text(spark, f"{tables_dir.rstrip('/')}/{name}.csv")
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def load_tables(spark: SparkSession, tables_dir: str, names=TABLES, views: bool = False) -> dict[str, DataFrame]:
+def load_tables(
+    spark: SparkSession, tables_dir: str, names=TABLES, views: bool = False, fmt: str = "parquet"
+) -> dict[str, DataFrame]:
     """Several raw tables by name, optionally registered as temporary views."""
-    frames = {name: read_table(spark, tables_dir, name) for name in names}
+    frames = {name: read_table(spark, tables_dir, name, fmt) for name in names}
     if views:
         for name, df in frames.items():
             df.createOrReplaceTempView(name)

@@ -177,3 +177,24 @@ def test_zero_weights_give_zero_scores(squad):
 
 EXPECTED_NAMES = ["goals_p90", "assists_p90", "ambi_bonus", "height_bonus", "euro_bonus", "contract_bonus",
                   "yellows_p90", "reds_p90"]
+
+
+def test_chained_per_game_path_equals_the_fused_plan(spark):
+    from talentscan.config import FEATURES
+    from talentscan.operators import players
+    from talentscan.plans import scouting
+
+    from .conftest import tables_dir
+
+    path = tables_dir("odd")
+    scored = scouting.scored(spark, path)
+    current = scouting.load_current_appearances(spark, path)
+    matches = scoring.match_features(scored, current)
+    totals = players.player_totals(current)
+    chained = scoring.collapse_features(scoring.per_game_features(matches, totals, scouting.STANDARD_RUN_DATE))
+    fused = {r.player_id: r for r in scoring.feature_table(scored).collect()}
+    got = {r.player_id: r for r in chained.collect()}
+    assert set(got) == set(fused)
+    for pid, row in fused.items():
+        for name in FEATURES:
+            assert _close(got[pid][name], row[name]) or math.isclose(got[pid][name], row[name], rel_tol=1e-12)
