@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from talentscan.config import DEFAULT, EUROPEAN_COMPETITIONS, STANDARD_RUN_DATE, ScoringConfig
 from talentscan.functions import scoring as S
-from talentscan.operators import ranking
 from talentscan.operators.ingest import CURRENT_APPEARANCES_SQL, PLAYER_PROFILES_SQL
 from talentscan.operators.scoring import SCORING_SQL
 
@@ -36,7 +35,7 @@ def rolling_form(current: DataFrame, games: int = 5) -> DataFrame:
     The window runs per (player, calendar year), so a player with an outsized
     share of rows is spread over many tasks. The first games of a year need
     the player's last games before that year: each year's last ``games - 1``
-    games (a salted top-k) are carried into every later year of the player,
+    games are carried into every later year of the player,
     the latest of them kept as context rows, and dropped after the window.
     """
     lag = games - 1
@@ -44,12 +43,14 @@ def rolling_form(current: DataFrame, games: int = 5) -> DataFrame:
         "appearance_id", "player_id", "date", "minutes_played", "goals", F.year("date").alias("_year")
     )
     latest_first = [F.col("date").desc(), F.col("appearance_id").desc()]
-    tails = ranking.top_k_per_group(dated, ["player_id", "_year"], latest_first, lag, "appearance_id", "_t")
+    # Both groupings below are bounded: a player's games in one year, and at
+    # most ``lag`` rows from each earlier year.
+    in_year = Window.partitionBy("player_id", "_year").orderBy(*latest_first)
+    tails = dated.withColumn("_t", F.row_number().over(in_year)).filter(F.col("_t") <= lag)
     years = dated.select("player_id", F.col("_year").alias("_block")).distinct()
     carried = tails.join(years, "player_id").filter(F.col("_year") < F.col("_block"))
-    context = ranking.top_k_per_group(
-        carried, ["player_id", "_block"], latest_first, lag, "appearance_id", "_c"
-    ).select(
+    before_block = Window.partitionBy("player_id", "_block").orderBy(*latest_first)
+    context = carried.withColumn("_c", F.row_number().over(before_block)).filter(F.col("_c") <= lag).select(
         "appearance_id", "player_id", "date", "minutes_played", "goals", "_block", F.lit(True).alias("_context")
     )
     own = dated.select(
