@@ -258,7 +258,7 @@ def scouting_report(scored: DataFrame, as_of: dt.date | str) -> DataFrame:
     return clean_for_export(report_rows(scored, as_of))
 
 
-def _scoring_sql(card_rate: str = "mean", height_over: int = 182, as_of: str | None = None) -> str:
+def scoring_sql(card_rate: str = "mean", height_over: int = 182, as_of: str | None = None) -> str:
     """Reference SQL (DuckDB) for the scoring chain as common table expressions."""
     run = as_of or STANDARD_RUN_DATE
     yellows, reds = ("mean_yellows", "mean_reds") if card_rate == "mean" else ("total_yellows", "total_reds")
@@ -332,8 +332,8 @@ def _clean_sql(source: str) -> str:
     return "SELECT " + ", ".join(parts) + f" FROM {source}"
 
 
-SCORING_SQL = _scoring_sql()
-DOCUMENTED_SCORING_SQL = _scoring_sql("per90", 183)
+SCORING_SQL = scoring_sql()
+DOCUMENTED_SCORING_SQL = scoring_sql("per90", 183)
 
 COHORT_PLAYERS_SQL = "WITH " + SCORING_SQL + " SELECT * FROM cohort_players"
 AGE_BANDS_SQL = (
@@ -378,12 +378,12 @@ FULL JOIN (SELECT player_id FROM eligible_players) e ON y.player_id = e.player_i
 
 def report_sql(as_of: str) -> str:
     """Reference SQL for the cleaned report at one run date."""
-    return "WITH " + _scoring_sql(as_of=as_of) + " " + _clean_sql("report_rows")
+    return "WITH " + scoring_sql(as_of=as_of) + " " + _clean_sql("report_rows")
 
 
 def gem_scores_sql(as_of: str) -> str:
     """Reference SQL for the scores before cleaning at one run date."""
-    return "WITH " + _scoring_sql(as_of=as_of) + " SELECT * FROM gem_scores"
+    return "WITH " + scoring_sql(as_of=as_of) + " SELECT * FROM gem_scores"
 
 COHORT_APPEARANCES_SQL = (
     "WITH "

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from talentscan.config import DEFAULT, FEATURES, STANDARD_RUN_DATE, ScoringConfig, Weights
 from talentscan.functions import scoring as S
 from talentscan.operators import ranking
-from talentscan.operators.scoring import SCORING_SQL
+from talentscan.operators.scoring import SCORING_SQL, scoring_sql
 
 def best_first() -> tuple:
     """Highest score first, NULL scores last, ties by smaller player id."""
@@ -221,6 +221,59 @@ def report_diff(scores_a: DataFrame, scores_b: DataFrame) -> DataFrame:
     )
 
 
+def shortlist_changes(shortlist_a: DataFrame, shortlist_b: DataFrame) -> DataFrame:
+    """Who entered or left the shortlist between two runs, and how ranks and scores moved.
+
+    ``rank_change`` is positive when a player climbed (a smaller rank at b).
+    """
+    a = shortlist_a.select(
+        "player_id", F.col("score_rank").alias("rank_a"), F.col("gem_score").alias("score_a")
+    )
+    b = shortlist_b.select(
+        "player_id", F.col("score_rank").alias("rank_b"), F.col("gem_score").alias("score_b")
+    )
+    both = a.join(b, "player_id", "full")
+    status = (
+        F.when(F.col("rank_a").isNotNull() & F.col("rank_b").isNotNull(), "stayed")
+        .when(F.col("rank_b").isNotNull(), "entered")
+        .otherwise("left")
+    )
+    return both.select(
+        "player_id",
+        status.alias("status"),
+        "rank_a",
+        "rank_b",
+        (F.col("rank_a") - F.col("rank_b")).alias("rank_change"),
+        "score_a",
+        "score_b",
+        (F.col("score_b") - F.col("score_a")).alias("score_change"),
+    )
+
+
+def breakout_candidates(scored: DataFrame, form: DataFrame) -> DataFrame:
+    """Each eligible player's latest rolling form next to the career scoring rate.
+
+    The latest form row per player comes from one aggregation (latest by
+    date, then appearance id), which combines partially before the shuffle.
+    """
+    latest = form.groupBy("player_id").agg(
+        F.max_by(
+            F.struct("window_games", "window_minutes", "window_goals", "form_p90"),
+            F.struct("date", "appearance_id"),
+        ).alias("_f")
+    )
+    joined = scored.select("player_id", F.col("goals_p90").alias("career_goals_p90")).join(latest, "player_id")
+    return joined.select(
+        "player_id",
+        "career_goals_p90",
+        F.col("_f.window_games").alias("recent_games"),
+        F.col("_f.window_minutes").alias("recent_minutes"),
+        F.col("_f.window_goals").alias("recent_goals"),
+        F.col("_f.form_p90").alias("recent_form_p90"),
+        (F.col("_f.form_p90") - F.col("career_goals_p90")).alias("form_delta"),
+    )
+
+
 def weekly_run_dates(first: dt.date, last: dt.date) -> list[dt.date]:
     """Every date from ``first`` to ``last`` stepping one week."""
     out, day = [], first
@@ -267,6 +320,14 @@ def _with_scoring(body: str, ctes: str | None = None) -> str:
     return "WITH " + (ctes or SCORING_SQL) + "\n" + body
 
 
+_SHORTLIST_BODY = """
+SELECT CAST(row_number() OVER (ORDER BY g.gem_score DESC, s.market_value_in_eur, g.player_id) AS INTEGER)
+    AS score_rank, g.player_id, g.gem_score, s.market_value_in_eur
+FROM gem_scores g JOIN scored s ON g.player_id = s.player_id
+WHERE g.gem_score >= 3.0 AND s.market_value_in_eur <= 1000000
+QUALIFY score_rank <= 20"""
+
+
 TOP_GEMS_SQL = _with_scoring("""
 SELECT CAST(row_number() OVER (ORDER BY gem_score DESC NULLS LAST, player_id) AS INTEGER) AS score_rank,
   player_id, gem_score
@@ -281,12 +342,7 @@ SELECT t.score_rank, t.player_id, t.gem_score, p.name, p.date_of_birth, p.positi
   p.height_in_cm, p.contract_expiration_date, p.market_value_in_eur, p.current_club_name, p.image_url, p.url
 FROM top t JOIN player_profiles p ON t.player_id = p.player_id""")
 
-UNDERVALUED_SHORTLIST_SQL = _with_scoring("""
-SELECT CAST(row_number() OVER (ORDER BY g.gem_score DESC, s.market_value_in_eur, g.player_id) AS INTEGER)
-    AS score_rank, g.player_id, g.gem_score, s.market_value_in_eur
-FROM gem_scores g JOIN scored s ON g.player_id = s.player_id
-WHERE g.gem_score >= 3.0 AND s.market_value_in_eur <= 1000000
-QUALIFY score_rank <= 20""")
+UNDERVALUED_SHORTLIST_SQL = _with_scoring(_SHORTLIST_BODY)
 
 REPORT_FILTER_SQL = _with_scoring("""
 SELECT player_id, age, market_value_in_eur, sub_position, height_in_cm, gem_score FROM report_rows
@@ -363,3 +419,20 @@ SELECT weight_set, player_id, gem_score,
   CAST(row_number() OVER (PARTITION BY weight_set ORDER BY gem_score DESC NULLS LAST, player_id) AS INTEGER)
     AS score_rank
 FROM grid""")
+
+
+SHORTLIST_CHANGES_SQL = (
+    "WITH a AS (WITH "
+    + scoring_sql(as_of="2026-06-01")
+    + _SHORTLIST_BODY
+    + "), b AS (WITH "
+    + scoring_sql(as_of="2026-12-01")
+    + _SHORTLIST_BODY
+    + """)
+SELECT coalesce(a.player_id, b.player_id) AS player_id,
+  CASE WHEN a.player_id IS NOT NULL AND b.player_id IS NOT NULL THEN 'stayed'
+       WHEN b.player_id IS NOT NULL THEN 'entered' ELSE 'left' END AS status,
+  a.score_rank AS rank_a, b.score_rank AS rank_b, a.score_rank - b.score_rank AS rank_change,
+  a.gem_score AS score_a, b.gem_score AS score_b, b.gem_score - a.gem_score AS score_change
+FROM a FULL JOIN b ON a.player_id = b.player_id"""
+)

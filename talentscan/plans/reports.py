@@ -96,6 +96,16 @@ def report_diff(
     )
 
 
+def shortlist_changes(
+    spark: SparkSession, tables_dir: str, as_of_a: RunDate = "2026-06-01", as_of_b: RunDate = "2026-12-01"
+) -> DataFrame:
+    """How the undervalued shortlist changed between two run dates."""
+    return views.shortlist_changes(
+        views.undervalued_shortlist(scored(spark, tables_dir, as_of_a)),
+        views.undervalued_shortlist(scored(spark, tables_dir, as_of_b)),
+    )
+
+
 def report_backfill(
     spark: SparkSession,
     tables_dir: str,

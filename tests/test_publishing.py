@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from talentscan.plans import publishing, reports, scouting
+from talentscan.operators import views
+from talentscan.plans import career, publishing, reports, scouting
 from talentscan.session import work_dir
 from talentscan.sources import sinks
 
@@ -17,6 +18,8 @@ CASES = {
     "weekly_refresh": (publishing.weekly_refresh, publishing.WEEKLY_REFRESH_SQL),
     "report_diff": (reports.report_diff, reports.REPORT_DIFF_SQL),
     "report_backfill": (reports.report_backfill, reports.REPORT_BACKFILL_SQL),
+    "shortlist_changes": (reports.shortlist_changes, views.SHORTLIST_CHANGES_SQL),
+    "breakout_candidates": (career.breakout_candidates, career.BREAKOUT_CANDIDATES_SQL),
 }
 
 
