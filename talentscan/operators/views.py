@@ -291,11 +291,18 @@ def backfill_scores(
 ) -> DataFrame:
     """Scores at many run dates in one plan.
 
-    Profiles are exploded over the run dates (a fixed parameter list), then
-    joined once to the player totals, which do not depend on the run date.
+    Attackers whose age can fall in range on some run date are exploded over
+    the run dates (a fixed parameter list), then joined once to the player
+    totals, which do not depend on the run date.
     """
     dates = F.array(*[S.as_date(d) for d in run_dates])
-    per_date = profiles.select("*", F.explode(dates).alias("as_of"))
+    # Only attackers who can be in the age range on some run date are multiplied by the dates.
+    oldest = F.date_sub(S.as_date(min(run_dates)), int((config.max_age + 1) * 365.25) + 2)
+    youngest = F.date_sub(S.as_date(max(run_dates)), int(config.min_age * 365.25) - 2)
+    candidates = profiles.filter(
+        (F.col("position") == config.position) & F.col("date_of_birth").between(oldest, youngest)
+    )
+    per_date = candidates.select("*", F.explode(dates).alias("as_of"))
     aged = per_date.withColumn("age", S.age_at(F.col("date_of_birth"), F.col("as_of"))).filter(
         (F.col("position") == config.position) & F.col("age").between(config.min_age, config.max_age)
     )
