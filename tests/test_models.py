@@ -52,7 +52,8 @@ def test_value_model_learns_a_planted_relation(spark):
         f"{c} double" for c in models.VALUE_INPUTS
     )
     frame = spark.createDataFrame(rows, schema)
-    errors = models.held_out_errors(models.predict_values(models.fit_value_model(frame), frame)).first()
+    model = models.fit_value_model(frame, hold_out=True)
+    errors = models.held_out_errors(models.predict_values(model, frame)).first()
     assert errors.held_out_players > 400
     assert errors.model_rmse < 0.5 * errors.mean_rmse
 
