@@ -46,13 +46,21 @@ def load_current_appearances(spark: SparkSession, tables_dir: str, columns=None)
 
 
 def scored(
-    spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE, config: ScoringConfig = DEFAULT
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: RunDate = STANDARD_RUN_DATE,
+    config: ScoringConfig = DEFAULT,
+    current: DataFrame | None = None,
 ) -> DataFrame:
-    """The fused scoring plan for one run date (see ``scoring.scored_players``)."""
+    """The fused scoring plan for one run date (see ``scoring.scored_players``).
+
+    Pass ``current`` (with at least the scoring columns) when the caller also
+    needs the appearance rows, so both share one reduction of the appearances.
+    """
     cohort = scoring.cohort_members(load_profiles(spark, tables_dir), as_of, config)
-    return scoring.scored_players(
-        cohort, load_current_appearances(spark, tables_dir, SCORING_COLUMNS), as_of, config
-    )
+    if current is None:
+        current = load_current_appearances(spark, tables_dir, SCORING_COLUMNS)
+    return scoring.scored_players(cohort, current, as_of, config)
 
 
 def typed_players(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,5 +154,5 @@ def cohort_appearances(spark: SparkSession, tables_dir: str, as_of: RunDate = ST
 
 
 def match_features(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
-    current = load_current_appearances(spark, tables_dir, ("player_id", "competition_id", "yellow_cards", "red_cards"))
-    return scoring.match_features(scored(spark, tables_dir, as_of), current)
+    current = load_current_appearances(spark, tables_dir, SCORING_COLUMNS)
+    return scoring.match_features(scored(spark, tables_dir, as_of, current=current), current)
