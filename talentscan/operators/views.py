@@ -138,6 +138,13 @@ def score_percentiles(scored: DataFrame) -> DataFrame:
     return ranked.select("player_id", "gem_score", "score_percentile")
 
 
+def peer_percentiles(scored: DataFrame) -> DataFrame:
+    """Each scored player's percentile of score among players of the same sub-position."""
+    picked = scored.select("sub_position", "player_id", "gem_score")
+    ranked = ranking.percent_below_within(picked, ["sub_position"], "gem_score", "player_id", "peer_percentile")
+    return ranked.select("player_id", "sub_position", "gem_score", "peer_percentile")
+
+
 def contract_expiry_watchlist(scored: DataFrame, as_of: dt.date | str, days: int = 180) -> DataFrame:
     """Eligible players whose contract ends on or after the run date and within ``days``."""
     left = S.days_between(S.as_date(as_of), F.col("contract_expiration_date"))
@@ -443,3 +450,11 @@ SELECT coalesce(a.player_id, b.player_id) AS player_id,
   a.gem_score AS score_a, b.gem_score AS score_b, b.gem_score - a.gem_score AS score_change
 FROM a FULL JOIN b ON a.player_id = b.player_id"""
 )
+
+PEER_PERCENTILES_SQL = _with_scoring("""
+SELECT g.player_id, s.sub_position, g.gem_score,
+  CASE WHEN count(*) OVER w = 1 THEN 0.0
+       ELSE (rank() OVER (w ORDER BY g.gem_score) - 1) / (count(*) OVER w - 1) END AS peer_percentile
+FROM gem_scores g JOIN scored s ON g.player_id = s.player_id
+WHERE g.gem_score IS NOT NULL
+WINDOW w AS (PARTITION BY s.sub_position)""")

@@ -69,6 +69,10 @@ def score_percentiles(spark: SparkSession, tables_dir: str, as_of: RunDate = STA
     return views.score_percentiles(scored(spark, tables_dir, as_of))
 
 
+def peer_percentiles(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
+    return views.peer_percentiles(scored(spark, tables_dir, as_of))
+
+
 def contract_expiry_watchlist(
     spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE, days: int = 180
 ) -> DataFrame:
