@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, IntegerType
 
 # A leading year-month-day with a 4-digit year, not followed by another digit.
 DATE_HEAD = r"^(\d{4}-\d{1,2}-\d{1,2})(?!\d)"
@@ -30,13 +31,13 @@ def lenient_date(c: Column | str) -> Column:
     2004-03-05, while ``2004`` and ``2001-02-30`` give NULL.
     """
     head = F.regexp_extract(F.trim(_col(c)), DATE_HEAD, 1)
-    return F.when(head != "", head).try_cast("date")
+    return F.when(head != "", head).try_cast(DateType())
 
 
 def lenient_number(c: Column | str) -> Column:
     """Double from trimmed plain decimal text, else NULL."""
     text = F.trim(_col(c))
-    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(DoubleType()))
 
 
 def lenient_int(c: Column | str) -> Column:
@@ -44,4 +45,4 @@ def lenient_int(c: Column | str) -> Column:
 
     Exponents, junk and values outside the int range give NULL.
     """
-    return lenient_number(c).try_cast("int")
+    return lenient_number(c).try_cast(IntegerType())

@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column costs milliseconds per expression while a
+    # job's plan is built; batch jobs do not need it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming deduplication keeps every seen key; RocksDB keeps that state on local disk, not the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
