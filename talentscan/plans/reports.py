@@ -14,12 +14,14 @@ from talentscan.plans.scouting import SCORING_COLUMNS, RunDate, load_current_app
 
 
 def top_gems(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE, k: int = 5) -> DataFrame:
+    """The ``k`` best-scoring eligible players."""
     return views.top_gems(scored(spark, tables_dir, as_of), k)
 
 
 def top_gem_details(
     spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE, k: int = 5
 ) -> DataFrame:
+    """Full profile rows of the ``k`` best-scoring players."""
     return views.top_gem_details(scored(spark, tables_dir, as_of), load_profiles(spark, tables_dir), k)
 
 
@@ -31,6 +33,7 @@ def undervalued_shortlist(
     max_value: float = 1_000_000.0,
     k: int = 20,
 ) -> DataFrame:
+    """High scorers at a known, low market value, best first."""
     return views.undervalued_shortlist(scored(spark, tables_dir, as_of), min_score, max_value, k)
 
 
@@ -43,58 +46,70 @@ def report_filter(
     height=(175, 190),
     sub_positions=("Centre-Forward", "Second Striker"),
 ) -> DataFrame:
+    """The report rows passing the dashboard's age, value, height and sub-position filters."""
     rows = scoring.report_rows(scored(spark, tables_dir, as_of), as_of)
     return views.report_filter(rows, age, market_value, height, sub_positions)
 
 
 def report_highlights(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
+    """Eligible players labelled with an expiring contract, two good feet or European experience."""
     return views.report_highlights(scored(spark, tables_dir, as_of))
 
 
 def score_vs_value(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
+    """Score against log market value, the data behind the value scatter."""
     return views.score_vs_value(scored(spark, tables_dir, as_of))
 
 
 def score_value_bins(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
+    """Two-dimensional histogram of score against log value."""
     return views.score_value_bins(views.score_vs_value(scored(spark, tables_dir, as_of)))
 
 
 def top_by_sub_position(
     spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE, k: int = 3
 ) -> DataFrame:
+    """The ``k`` best players of each sub-position."""
     return views.top_by_sub_position(scored(spark, tables_dir, as_of), k)
 
 
 def score_percentiles(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
+    """Each scored player's percentile among all scored eligible players."""
     return views.score_percentiles(scored(spark, tables_dir, as_of))
 
 
 def peer_percentiles(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
+    """Each scored player's percentile among eligible players of the same sub-position."""
     return views.peer_percentiles(scored(spark, tables_dir, as_of))
 
 
 def contract_expiry_watchlist(
     spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE, days: int = 180
 ) -> DataFrame:
+    """Eligible players whose contract ends within ``days`` days of the run date."""
     return views.contract_expiry_watchlist(scored(spark, tables_dir, as_of), as_of, days)
 
 
 def club_gem_summary(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
+    """Eligible players per club, with their mean and best score."""
     return views.club_gem_summary(scored(spark, tables_dir, as_of))
 
 
 def nationality_summary(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
+    """Cohort size, eligible count and mean score per citizenship country."""
     cohort = scoring.cohort_members(load_profiles(spark, tables_dir), as_of)
     return views.nationality_summary(cohort, scored(spark, tables_dir, as_of))
 
 
 def weighted_score_grid(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE) -> DataFrame:
+    """Scores and ranks of every eligible player under several named weight sets."""
     return views.weighted_score_grid(scored(spark, tables_dir, as_of), views.weight_sets())
 
 
 def report_diff(
     spark: SparkSession, tables_dir: str, as_of_a: RunDate = "2026-06-01", as_of_b: RunDate = "2026-12-01"
 ) -> DataFrame:
+    """Who entered, left or stayed between two run dates, and how scores moved."""
     return views.report_diff(
         scoring.gem_scores(scored(spark, tables_dir, as_of_a)), scoring.gem_scores(scored(spark, tables_dir, as_of_b))
     )
