@@ -41,10 +41,12 @@ def flag(condition: Column) -> Column:
 
 
 def euro_bonus(european_appearances: Column, at_least: int) -> Column:
+    """1.0 for at least ``at_least`` European appearances."""
     return flag(european_appearances >= at_least)
 
 
 def ambi_bonus(foot: Column) -> Column:
+    """1.0 for a player whose foot is exactly 'both'."""
     return flag(foot == "both")
 
 

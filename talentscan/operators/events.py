@@ -66,6 +66,7 @@ def clean_game_events(raw: DataFrame) -> DataFrame:
 
 
 def card_events_per_player(events: DataFrame) -> DataFrame:
+    """Card events per player by kind, NULL kinds counted apart."""
     cards = events.filter(F.col("type") == "Cards")
     kind = F.col("card_kind")
     return cards.groupBy("player_id").agg(
@@ -128,6 +129,7 @@ def minute_band(minute):
 
 
 def goals_by_minute_band(events: DataFrame) -> DataFrame:
+    """Goal events per minute band and their share of all goals."""
     goals = events.filter(F.col("type") == "Goals")
     per_band = goals.groupBy(minute_band(F.col("minute")).alias("band")).agg(F.count(F.lit(1)).alias("goals"))
     # At most eight bands, so the total is a window over a tiny table.
@@ -149,6 +151,7 @@ def substitution_summary(events: DataFrame) -> DataFrame:
 
 
 def assist_pairs(events: DataFrame) -> DataFrame:
+    """Goals per (assisting player, scorer) pair; the pair is ordered."""
     assisted = events.filter((F.col("type") == "Goals") & F.col("player_assist_id").isNotNull())
     return assisted.groupBy(
         F.col("player_assist_id").alias("assist_player_id"), F.col("player_id").alias("scorer_player_id")

@@ -19,6 +19,7 @@ def season_of(date) -> Column:
 
 
 def season_player_stats(current: DataFrame) -> DataFrame:
+    """Games, sums and goals per 90 per player and season."""
     dated = current.filter(F.col("date").isNotNull())
     per_season = dated.groupBy("player_id", season_of(F.col("date")).alias("season")).agg(
         F.count(F.lit(1)).alias("games"),
@@ -150,6 +151,7 @@ def competition_summary(current: DataFrame, competitions: DataFrame) -> DataFram
 
 
 def competition_group(competition_id, competition_type, codes=EUROPEAN_COMPETITIONS):
+    """'european' for the European codes, else league, cup or other by competition type."""
     return (
         F.when(competition_id.isin(*codes), F.lit("european"))
         .when(competition_type == "domestic_league", F.lit("league"))

@@ -42,6 +42,7 @@ def cohort_members(profiles: DataFrame, as_of: dt.date | str, config: ScoringCon
 
 
 def cohort_players(profiles: DataFrame, as_of: dt.date | str, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """The cohort with the columns scouts look at first."""
     return cohort_members(profiles, as_of, config).select(*COHORT_COLUMNS)
 
 
@@ -67,12 +68,14 @@ def cohort_totals(
 
 
 def playing_time(cohort: DataFrame, current: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """Minutes, active years and minutes per active year of cohort players with games."""
     return cohort_totals(cohort, current, config).select(
         "player_id", "total_minutes", "distinct_years", "average_minutes_per_year"
     )
 
 
 def is_eligible(config: ScoringConfig = DEFAULT):
+    """The minutes-per-active-year rule as a predicate."""
     return F.col("average_minutes_per_year") >= F.lit(float(config.min_minutes))
 
 
@@ -122,14 +125,17 @@ def scored_players(
 
 
 def feature_table(scored: DataFrame) -> DataFrame:
+    """The eight features per eligible player."""
     return scored.select("player_id", *FEATURES)
 
 
 def gem_scores(scored: DataFrame) -> DataFrame:
+    """The eight features and the weighted score per eligible player."""
     return scored.select("player_id", *FEATURES, "gem_score")
 
 
 def documented_scores(scored: DataFrame) -> DataFrame:
+    """The card rates, height bonus and score under the documented formula."""
     return scored.select("player_id", "yellows_p90", "reds_p90", "height_bonus", "gem_score")
 
 

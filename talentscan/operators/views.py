@@ -180,8 +180,8 @@ def nationality_summary(cohort: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-# Named weight sets for comparing rankings.
 def weight_sets(base: Weights | None = None) -> dict[str, Weights]:
+    """Named weight sets: the default, goals only, no bonuses and a card-averse variant."""
     base = base or DEFAULT.weights
     zero = Weights(**{name: 0.0 for name, _ in base.items()})
     return {

@@ -19,6 +19,7 @@ def publish(df: DataFrame, destination: str, fmt: str = "parquet") -> None:
 
 
 def read_published(spark: SparkSession, destination: str, fmt: str = "parquet") -> DataFrame:
+    """The rows currently published at ``destination``."""
     return spark.read.format(fmt).load(destination)
 
 

@@ -10,6 +10,7 @@ TABLES = ("players", "appearances", "player_valuations", "game_events", "competi
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where a table is stored under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

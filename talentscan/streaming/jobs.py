@@ -163,10 +163,12 @@ def maintain_totals(
 
 
 def read_partials(spark: SparkSession, partials_path: str) -> DataFrame:
+    """The per-bucket partial aggregates kept by ``maintain_totals``."""
     return spark.read.parquet(partials_path)
 
 
 def streamed_career_totals(spark: SparkSession, partials_path: str) -> DataFrame:
+    """Career totals rolled up from the maintained partials."""
     return P.career_totals_from_partials(read_partials(spark, partials_path))
 
 

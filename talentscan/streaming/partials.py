@@ -65,6 +65,7 @@ def player_totals_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def career_totals_from_partials(partials: DataFrame) -> DataFrame:
+    """Career goals, assists, minutes and appearances per player from partials."""
     return player_totals_from_partials(partials).select(
         "player_id", "total_goals", "total_assists", "total_minutes", "appearances"
     )
