@@ -198,3 +198,28 @@ def test_chained_per_game_path_equals_the_fused_plan(spark):
     for pid, row in fused.items():
         for name in FEATURES:
             assert _close(got[pid][name], row[name]) or math.isclose(got[pid][name], row[name], rel_tol=1e-12)
+
+
+def test_row_order_and_partitioning_do_not_matter(spark):
+    from pyspark.sql import functions as F
+
+    from talentscan.sources.tables import read_table
+
+    from .conftest import tables_dir
+
+    path = tables_dir("odd")
+
+    def scores(players, appearances):
+        profiles = ingest.player_profiles(ingest.typed_players(players))
+        current = ingest.current_appearances(ingest.typed_appearances(appearances))
+        cohort = scoring.cohort_members(profiles, "2026-12-31")
+        rows = scoring.gem_scores(scoring.scored_players(cohort, current, "2026-12-31")).collect()
+        return sorted((r.player_id, r.gem_score) for r in rows)
+
+    players, appearances = read_table(spark, path, "players"), read_table(spark, path, "appearances")
+    base = scores(players, appearances)
+    shuffled = scores(
+        players.repartition(5).orderBy(F.rand(3)),
+        appearances.repartition(11, "competition_id").sortWithinPartitions(F.col("scraped_at").desc()),
+    )
+    assert base == shuffled and len(base) > 0
