@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from talentscan.functions import parsing, scoring
@@ -86,3 +88,25 @@ def test_division_and_log_never_raise(ansi):
     ).collect()
     assert [r.rate for r in got] == [None, 45.0, 90.0]
     assert [r.log for r in got] == [None, None, 0.0]
+
+
+def test_any_real_date_with_any_suffix_parses_back(spark):
+    suffixes = st.sampled_from(["", " 00:00:00", "T12:30:00Z", " 00:00:00.0", "junk"])
+    entries = st.lists(
+        st.tuples(st.dates(dt.date(1000, 1, 1), dt.date(9999, 12, 31)), suffixes, st.booleans(), st.booleans()),
+        min_size=1,
+        max_size=200,
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(entries)
+    def check(rows):
+        texts = []
+        for day, suffix, short, padded in rows:
+            text = f"{day.year:04d}-{day.month}-{day.day}" if short else day.isoformat()
+            texts.append(("  " + text + suffix + " ") if padded else text + suffix)
+        df = _column(spark, texts).select("i", parsing.lenient_date("v").alias("d"))
+        got = {r.i: r.d for r in df.collect()}
+        assert [got[i] for i in range(len(rows))] == [day for day, *_ in rows]
+
+    check()
