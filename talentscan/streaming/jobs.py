@@ -63,7 +63,9 @@ def dedup_events(
     The ids seen so far live in the streaming state store, kept in the
     checkpoint, so repeats are dropped however late they come and across
     restarts. The state grows with the number of distinct ids; use the
-    RocksDB state store provider for large histories.
+    RocksDB state store provider for large histories. The number of state
+    partitions is fixed by ``spark.sql.shuffle.partitions`` when the
+    checkpoint is first created, so size it for the expected state.
     """
     raw = file_stream(spark, landing, schema)
     firsts = events.typed_events(raw.dropDuplicates(["game_event_id"]))
