@@ -2,7 +2,7 @@
 
 import re
 
-from talentscan.plans import market, reports, scouting
+from talentscan.plans import career, market, models, reports, scouting
 
 from .conftest import tables_dir
 
@@ -51,3 +51,20 @@ def test_top_k_does_not_sort_everything(spark, capsys):
 def test_top_per_group_ranks_salted_buckets_first(spark, capsys):
     plan = _plan(reports.top_by_sub_position(spark, tables_dir("sf0.01")), capsys)
     assert re.search(r"hashpartitioning\(sub_position#\d+, _salt#\d+", plan)
+
+
+def test_no_cross_or_nested_loop_joins(spark, capsys):
+    path = tables_dir("sf0.001")
+    jobs = [
+        market.value_at_game,
+        models.similar_players,
+        reports.report_backfill,
+        reports.weighted_score_grid,
+        reports.score_percentiles,
+        reports.peer_percentiles,
+        career.rolling_form,
+        career.breakout_candidates,
+    ]
+    for job in jobs:
+        plan = _plan(job(spark, path), capsys)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, job.__name__
