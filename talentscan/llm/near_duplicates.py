@@ -31,6 +31,9 @@ BASE, RATE, TOP = 1.001, 20.0, 65_535
 #: Estimates of the similarity scatter by 0.03; pairs estimated this far below the threshold are dropped.
 SLACK = 0.17
 
+#: Bytes kept of each shingle's hash when blocks of documents are compared, and documents on each side of a block.
+SET_BYTES, BLOCK_ROWS = 5, 512
+
 _U64 = np.uint64
 _MULTIPLIERS = np.random.default_rng(9_021).integers(1, 2**63, REGISTERS, dtype=_U64) * _U64(2) + _U64(1)
 
@@ -150,6 +153,74 @@ def _compared(width: int, percent: int):
     return run
 
 
+def _packed(width: int):
+    """Each text's shingle hashes, cut to SET_BYTES and joined."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [found.view(np.uint8).reshape(-1, 8)[:, :SET_BYTES].tobytes() for found in shingle_sets(batch.column(1), width)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+
+    return run
+
+
+def _block_links(percent: int):
+    """Links between the outsiders and the members of one pair of blocks, by exact counts of shared shingles."""
+
+    def run(block: pa.Table) -> pa.Table:
+        ids, parts, asked = (block.column(name).to_numpy() for name in ("id", "part", "asked"))
+        raw = block.column("shingles").to_pylist()
+        sizes = np.array([len(x) // SET_BYTES for x in raw])
+        hashes = np.zeros((sizes.sum(), 8), np.uint8)
+        hashes[:, :SET_BYTES] = np.frombuffer(b"".join(raw), np.uint8).reshape(-1, SET_BYTES)
+        _, columns, counts = np.unique(hashes.view(_U64)[:, 0], return_inverse=True, return_counts=True)
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        repeated = counts > 1
+        owners, columns = owners[repeated[columns]], (np.cumsum(repeated) - 1)[columns[repeated[columns]]]
+        order = np.argsort(columns, kind="stable")
+        owners, columns = owners[order], columns[order]
+        outside, inside = np.flatnonzero(asked), np.flatnonzero(~asked)
+        shared = np.zeros((len(outside), len(inside)), np.float32)
+        for start in range(0, int(repeated.sum()), 4096):
+            span = slice(*np.searchsorted(columns, (start, start + 4096)))
+            held = np.zeros((len(sizes), 4096), np.float32)
+            held[owners[span], columns[span] - start] = 1
+            shared += held[outside] @ held[inside].T
+        union = sizes[outside][:, None] + sizes[inside][None, :] - shared
+        linked = (100 * shared >= percent * union) & (parts[outside][:, None] != parts[inside][None, :])
+        a, b = np.nonzero(linked)
+        return pa.table({"a": ids[outside][a], "b": ids[inside][b]})
+
+    return run
+
+
+def _links_between(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links between different components inside the same band.
+
+    Members outside a band's main component are compared with all its members,
+    in blocks of about BLOCK_ROWS on either side, so no pair becomes a row
+    unless it is a link, and no task holds more than two blocks.
+    """
+    outside = F.col("part") != F.col("main")
+    blocks = placed.groupBy("band").agg(
+        F.ceil(F.count_if(outside) / BLOCK_ROWS).cast("int").alias("outside_blocks"),
+        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("all_blocks"),
+    )
+    rows = placed.join(blocks, "band").join(sets, "id")
+
+    def dealt(side: DataFrame, asked: bool) -> DataFrame:
+        own, other = ("outside_blocks", "all_blocks") if asked else ("all_blocks", "outside_blocks")
+        row, column = ("i", "j") if asked else ("j", "i")
+        return side.select(
+            "band", "id", "part", "shingles", F.lit(asked).alias("asked"),
+            F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(row),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(column),
+        ).select("band", "i", "j", "id", "part", "shingles", "asked")
+
+    met = dealt(rows.filter(outside), True).union(dealt(rows, False))
+    return met.groupBy("band", "i", "j").applyInArrow(_block_links(percent), "a long, b long").distinct()
+
+
 def near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -210,12 +281,11 @@ def near_duplicates(
     links = equal.union(linked(near_heads.select(F.col("head").alias("a"), F.col("id").alias("b")))).checkpoint()
     found = components(links)
 
-    placed = shared.join(found, "id", "left").select("band", "id", "n", F.coalesce("component", "id").alias("part"))
+    placed = shared.join(found, "id", "left").select("band", "id", F.coalesce("component", "id").alias("part"))
     open_bands = placed.groupBy("band").agg(F.min("part").alias("main"), F.max("part").alias("other")).filter("main <> other")
     placed = placed.join(open_bands.select("band", "main"), "band").checkpoint()
-    outside = placed.filter("part <> main").select("band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"))
-    met = outside.join(placed, "band").filter("part_a <> part and (part = main or a < id)").filter(possible("n_a", "n"))
-    links = links.union(linked(met.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))))
+    sets = texts.join(placed.select("id").distinct(), "id").mapInArrow(_packed(width), "id long, shingles binary")
+    links = links.union(_links_between(placed, sets, percent))
     found = components(links)
 
     sizes = sketches.groupBy("id").agg(F.max("n").alias("n_shingles"))
