@@ -51,7 +51,7 @@ def byte_balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The lexicon learned from the labelled documents outside the held-out quarter."""
     labels = labels.select("doc_id", "toxic").filter(fold_of("doc_id", 4) != 2)
-    return toxicity.fit(documents.select("doc_id", "text").join(labels, "doc_id"), key=[F.col("doc_id")])
+    return toxicity.fit(documents, labels)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,10 +18,12 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from talentscan.session import checkpoint_root
+
 #: Cyrillic and Greek letters that look like Latin ones.
 HOMOGLYPHS = dict(zip("абвсԁеғɡһіјкӏмпоԛрѕтуԝхαβεικνορτυχω", "abbcdefghijklmnoqpstywxabeiknoptuxw"))
 #: Digits and signs written for letters; 1, ! and | stand for i as well as l, so l folds to i too.
@@ -154,21 +156,24 @@ def _covering(weights: Mapping[str, float], texts: Sequence[Sequence[str]]) -> d
     return picked
 
 
-def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", key: Sequence[Column] = ()) -> ToxicityModel:
-    """Learns the lexicon and the logistic scale from texts labelled 1 (toxic) or 0.
+def fit(
+    documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic"
+) -> ToxicityModel:
+    """Learns the lexicon and the logistic scale from documents labelled 1 (toxic) or 0.
 
-    Other labels and null texts are left out. Above MAX_LABELLED rows, about
-    that many are drawn by the hash of ``key`` (by default the text). Terms need
-    a clearly positive weight: two standard errors above 1.5. Of those, only the
-    ones that explain toxic texts not explained by a stronger term are kept, so
-    chance companions of real abuse, as in copies of one text, drop out.
+    Other labels and null texts are left out. Above MAX_LABELLED labels, about
+    that many are drawn by the hash of their id, before any text is read. Terms
+    need a clearly positive weight: two standard errors above 1.5. Of those,
+    only the ones that explain toxic texts not explained by a stronger term are
+    kept, so chance companions of real abuse, as in copies of one text, drop out.
     """
-    rows = labelled.filter(F.col(label_column).isin(0, 1)).select(
-        F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"), F.xxhash64(*(key or [text_column])).alias("draw")
-    )
-    rows = rows.filter("text is not null")
-    share = min(1.0, MAX_LABELLED / max(1, rows.count()))
-    sample = rows.filter(F.pmod("draw", F.lit(1_000_000)) < int(share * 1_000_000)).select("text", "label")
+    checkpoint_root(documents.sparkSession)
+    labels = labels.filter(F.col(label_column).isin(0, 1)).select(id_column, F.col(label_column).cast("int").alias("label"))
+    share = min(1.0, MAX_LABELLED / max(1, labels.count()))
+    labels = labels.filter(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000))
+    # About MAX_LABELLED rows of two numbers: small enough for every task.
+    sample = documents.select(id_column, F.col(text_column).alias("text")).join(F.broadcast(labels), id_column)
+    sample = sample.filter("text is not null").select("text", "label").checkpoint()
     counts = sample.mapInArrow(_beginnings, "term string, toxic long, other long").groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).filter("toxic > 0 or term = ''").checkpoint()
     totals = counts.filter("term = ''").first()
