@@ -14,12 +14,14 @@ import datetime as dt
 from talentscan.plans import publishing, scouting
 from talentscan.session import build_session
 from talentscan.sources import sinks
+from talentscan.sources.tables import staged_csv
 
 
 def parse_args(argv=None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="talentscan", description="Weekly scouting report on Spark.")
     parser.add_argument("command", choices=["report", "refresh", "publish"])
     parser.add_argument("--tables", required=True, help="folder holding the scraped tables")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="how the tables are stored")
     parser.add_argument("--output", required=True, help="CSV folder, report store or destination table")
     parser.add_argument("--as-of", default=dt.date.today().isoformat(), help="run date, yyyy-MM-dd (default today)")
     parser.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
@@ -30,12 +32,13 @@ def main(argv=None) -> int:
     args = parse_args(argv)
     as_of = dt.date.fromisoformat(args.as_of)
     spark = build_session(args.master)
+    tables_dir = staged_csv(spark, args.tables) if args.format == "csv" else args.tables
     if args.command == "report":
-        publishing.scouting_report(spark, args.tables, as_of, output=args.output)
+        publishing.scouting_report(spark, tables_dir, as_of, output=args.output)
     elif args.command == "refresh":
-        sinks.refresh_partition(scouting.report(spark, args.tables, as_of), args.output, as_of)
+        sinks.refresh_partition(scouting.report(spark, tables_dir, as_of), args.output, as_of)
     else:
-        sinks.publish(scouting.report(spark, args.tables, as_of), args.output)
+        sinks.publish(scouting.report(spark, tables_dir, as_of), args.output)
     return 0
 
 

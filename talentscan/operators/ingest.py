@@ -52,7 +52,7 @@ APPEARANCE_COLUMNS = (
 def typed_players(raw: DataFrame) -> DataFrame:
     """One typed row per raw profile row; bad text becomes NULL, no row is dropped."""
     return raw.select(
-        F.col("player_id").cast("bigint").alias("player_id"),
+        F.col("player_id").try_cast("bigint").alias("player_id"),
         F.col("name"),
         lenient_date("date_of_birth").alias("date_of_birth"),
         F.col("position"),
@@ -62,7 +62,7 @@ def typed_players(raw: DataFrame) -> DataFrame:
         lenient_date("contract_expiration_date").alias("contract_expiration_date"),
         lenient_number("market_value_in_eur").alias("market_value_in_eur"),
         lenient_number("highest_market_value_in_eur").alias("highest_market_value_in_eur"),
-        F.col("current_club_id").cast("bigint").alias("current_club_id"),
+        F.col("current_club_id").try_cast("bigint").alias("current_club_id"),
         F.col("current_club_name"),
         F.col("country_of_citizenship"),
         F.col("image_url"),
@@ -71,17 +71,19 @@ def typed_players(raw: DataFrame) -> DataFrame:
 
 
 def typed_appearances(raw: DataFrame) -> DataFrame:
-    """One typed row per raw appearance row, repeats and corrections kept."""
+    """One typed row per raw appearance row, repeats and corrections kept; bad text becomes NULL."""
+    text = {name for name, kind in raw.dtypes if kind == "string"}
+    counters = ("goals", "assists", "minutes_played", "yellow_cards", "red_cards")
     return raw.select(
         F.col("appearance_id"),
-        F.col("game_id").cast("bigint").alias("game_id"),
-        F.col("player_id").cast("bigint").alias("player_id"),
-        F.col("player_club_id").cast("bigint").alias("player_club_id"),
+        F.col("game_id").try_cast("bigint").alias("game_id"),
+        F.col("player_id").try_cast("bigint").alias("player_id"),
+        F.col("player_club_id").try_cast("bigint").alias("player_club_id"),
         lenient_date("date").alias("date"),
         F.col("player_name"),
         F.col("competition_id"),
-        *[F.col(c).cast("int").alias(c) for c in ("goals", "assists", "minutes_played", "yellow_cards", "red_cards")],
-        F.col("scraped_at").cast("timestamp").alias("scraped_at"),
+        *[(lenient_int(c) if c in text else F.col(c).cast("int")).alias(c) for c in counters],
+        F.col("scraped_at").try_cast("timestamp").alias("scraped_at"),
     )
 
 

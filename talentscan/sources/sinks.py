@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 def publish(df: DataFrame, destination: str, fmt: str = "parquet") -> None:
     """Replaces everything at ``destination`` with the rows of ``df``.
 
-    The old rows are removed when the new job commits, so no row of an
-    earlier, longer run survives a shorter one, and no reader sees both.
+    No row of an earlier, longer run survives a shorter one. The old rows are
+    removed before the new ones are written.
     """
     df.write.mode("overwrite").format(fmt).save(destination)
 
@@ -23,38 +21,16 @@ def read_published(spark: SparkSession, destination: str, fmt: str = "parquet")
     return spark.read.format(fmt).load(destination)
 
 
-def _store_table(spark: SparkSession, path: str, df: DataFrame, partition_col: str) -> str:
-    """Registers the partitioned store at ``path`` as a catalog table and returns its name."""
-    name = "talentscan_store_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
-    fields = [f for f in df.schema.fields if f.name != partition_col]
-    part = df.schema[partition_col]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*fields, part])
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet PARTITIONED BY (`{partition_col}`) "
-        f"LOCATION '{path}'"
-    )
-    return name
-
-
 def refresh_partition(df: DataFrame, store: str, run_date: dt.date | str, partition_col: str = "date") -> None:
-    """Replaces the run date's partition of ``store`` with ``df`` and leaves other dates alone.
+    """Replaces the run date's folder of ``store`` with ``df`` and leaves other dates alone.
 
-    A static partition overwrite: an empty ``df`` empties its own date.
+    The store is plain folders, one per date, so any later process sees all
+    dates. An empty ``df`` empties its own date.
     """
-    spark = df.sparkSession
     stamp = run_date.isoformat() if isinstance(run_date, dt.date) else str(dt.date.fromisoformat(run_date))
-    table = _store_table(spark, store, df, partition_col)
-    view = f"refresh_rows_{uuid.uuid4().hex}"
-    rows = df.drop(partition_col)
-    rows.createOrReplaceTempView(view)
-    columns = ", ".join(f"`{c}`" for c in rows.columns)
-    try:
-        spark.sql(f"INSERT OVERWRITE {table} PARTITION (`{partition_col}` = '{stamp}') SELECT {columns} FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
-
-
-def read_store(spark: SparkSession, store: str, like: DataFrame, partition_col: str = "date") -> DataFrame:
-    """The partitioned store with the column order and types of ``like``."""
-    table = _store_table(spark, store, like, partition_col)
-    return spark.table(table).select(*like.columns)
+    df.drop(partition_col).write.mode("overwrite").parquet(f"{store.rstrip('/')}/{partition_col}={stamp}")
+
+
+def read_store(spark: SparkSession, store: str, like: DataFrame) -> DataFrame:
+    """All dates of the store, with the column order and types of ``like``."""
+    return spark.read.schema(like.schema).parquet(store).select(*like.columns)

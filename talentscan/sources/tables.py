@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talentscan.session import work_dir
 from talentscan.sources.csv import read_csv_text
 
 TABLES = ("players", "appearances", "player_valuations", "game_events", "competitions", "clubs")
@@ -34,3 +35,15 @@ def load_tables(
         for name, df in frames.items():
             df.createOrReplaceTempView(name)
     return frames
+
+
+def staged_csv(spark: SparkSession, tables_dir: str, names=("players", "appearances")) -> str:
+    """Copies tables stored as ``<name>.csv`` to Parquet in a new folder, and returns that folder.
+
+    Every field stays text, so any job can read the folder and types the fields
+    itself. The text is parsed once, however often a job reads the table.
+    """
+    folder = work_dir(spark, "from_csv")
+    for name in names:
+        read_table(spark, tables_dir, name, fmt="csv").write.parquet(table_path(folder, name))
+    return folder
