@@ -20,6 +20,8 @@ from talentscan.session import checkpoint_root
 DAMPING = 0.85
 #: Rounds of propagation; what is still under way after them is below 4 percent.
 ROUNDS = 20
+#: Ranks are written to the shared checkpoint folder once in this many rounds.
+ROUNDS_A_WRITE = 5
 #: Hosts with less than this share of trust in all that reached them are blocked.
 TRUST_FROM = 0.5
 
@@ -83,11 +85,13 @@ def propagated(links: DataFrame, seeds: DataFrame) -> DataFrame:
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("all"))
     start = seeds.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("all")).alias("rank")).checkpoint()
     ranks = start
-    for _ in range(ROUNDS):
+    for number in range(1, ROUNDS + 1):
         moved = ranks.withColumnRenamed("host", "a").join(steps, ["kind", "a"])
         moved = moved.select("kind", F.col("b").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
         back = start.withColumn("rank", F.col("rank") * (1 - DAMPING))
-        ranks = moved.union(back).groupBy("kind", "host").agg(F.sum("rank").alias("rank")).checkpoint()
+        ranks = moved.union(back).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        if number % ROUNDS_A_WRITE == 0 or number == ROUNDS:
+            ranks = ranks.checkpoint()
     return ranks.groupBy("host").agg(
         *[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust")]
     )
