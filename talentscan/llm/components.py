@@ -21,10 +21,10 @@ def components(links: DataFrame) -> DataFrame:
     checkpoint_root(links.sparkSession)
     edges = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges = edges.checkpoint()
-    while True:
-        edges, before = _stars(_stars(edges, larger=True), larger=False).checkpoint(), edges
-        if _summary(edges) == _summary(before):
-            break
+    summary, before = _summary(edges), None
+    while summary != before:
+        edges = _stars(_stars(edges, larger=True), larger=False).checkpoint()
+        summary, before = _summary(edges), summary
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component"))
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots).distinct()
 
