@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, TimestampType
 
 from talentscan.functions.parsing import lenient_date, lenient_number
 from talentscan.operators.ingest import CURRENT_APPEARANCES_SQL
@@ -30,7 +30,9 @@ def _long_values(table_name: str, df: DataFrame) -> DataFrame:
         *[
             F.struct(
                 F.lit(f.name).alias("column_name"),
-                F.col(f.name).cast("string").alias("value"),
+                (F.unix_micros(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name))
+                .cast("string")
+                .alias("value"),
                 F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
             )
             for f in df.schema.fields
@@ -48,7 +50,8 @@ def data_quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     distinct value in one aggregation: a value repeated in a third of the
     rows collapses to one row in the map-side partial aggregation, and the
     parse rules then run once per distinct value. A second aggregation
-    folds the distinct values into one row per (table, column).
+    folds the distinct values into one row per (table, column), with zeros
+    for the columns of an empty table.
     """
     frames = [_long_values(name, df) for name, df in tables.items()]
     long = frames[0]
@@ -64,13 +67,16 @@ def data_quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     flagged = per_value.select(
         "table_name", "column_name", "value", "n", blank.alias("_blank"), invalid.alias("_invalid")
     )
-    return flagged.groupBy("table_name", "column_name").agg(
+    counted = flagged.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
         F.coalesce(F.sum(F.when(F.col("_blank"), F.col("n"))), F.lit(0)).alias("blank_count"),
         F.coalesce(F.sum(F.when(F.col("_invalid"), F.col("n"))), F.lit(0)).alias("invalid_count"),
         F.count("value").alias("distinct_count"),
     )
+    names = [(name, column) for name, df in tables.items() for column in df.columns]
+    listed = long.sparkSession.createDataFrame(names, "table_name string, column_name string")
+    return listed.join(counted, ["table_name", "column_name"], "left").na.fill(0)
 
 
 def duplicate_player_profiles(raw: DataFrame) -> DataFrame:

@@ -20,3 +20,9 @@ def test_profile_counts_nulls_blanks_invalid_and_distinct(spark):
     assert (height.null_count, height.blank_count, height.invalid_count, height.distinct_count) == (2, 1, 1, 4)
     assert (pid.null_count, pid.blank_count, pid.invalid_count, pid.distinct_count) == (0, 0, 0, 5)
     assert {r.table_name for r in got.values()} == {"players"}
+
+
+def test_empty_table_has_a_row_of_zeros_per_column(spark):
+    clubs = spark.createDataFrame([], "club_id long, name string")
+    got = sorted(tuple(r) for r in quality.data_quality_report({"clubs": clubs}).collect())
+    assert got == [("clubs", "club_id", 0, 0, 0, 0, 0), ("clubs", "name", 0, 0, 0, 0, 0)]
