@@ -6,19 +6,22 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talentscan.sources import versions
+
 
 def publish(df: DataFrame, destination: str, fmt: str = "parquet") -> None:
     """Replaces everything at ``destination`` with the rows of ``df``.
 
-    No row of an earlier, longer run survives a shorter one. The old rows are
-    removed before the new ones are written.
+    No row of an earlier, longer run survives a shorter one. Readers use
+    ``read_published`` and see the earlier rows until the new ones are complete,
+    also if this run fails.
     """
-    df.write.mode("overwrite").format(fmt).save(destination)
+    versions.replace_whole(df, destination, fmt)
 
 
 def read_published(spark: SparkSession, destination: str, fmt: str = "parquet") -> DataFrame:
     """The rows currently published at ``destination``."""
-    return spark.read.format(fmt).load(destination)
+    return versions.read_whole(spark, destination, fmt)
 
 
 def refresh_partition(df: DataFrame, store: str, run_date: dt.date | str, partition_col: str = "date") -> None:

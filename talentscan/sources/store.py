@@ -5,11 +5,12 @@ partitioned by a bucket derived from the appearance id (its game id, in
 ranges), so an appearance and all its corrections always live in the same
 bucket. A merge rewrites only the buckets its batch touches:
 
-1. read the touched buckets of the store (partition pruning by a semi-join),
+1. list the buckets of the batch and read only their files,
 2. union them with the batch and keep the latest version of each id,
-3. checkpoint the result to the shared checkpoint folder (cutting the read
-   dependency on the store), then
-4. overwrite just those buckets (dynamic partition overwrite).
+3. write the result to a new folder, then
+4. name that folder as the current one of those buckets.
+
+A merge that stops before the last step leaves the store as it was.
 
 Keeping the latest version is associative and idempotent: merging a batch
 twice changes nothing, and how rows are split into batches does not matter.
@@ -17,12 +18,13 @@ twice changes nothing, and how rows are split into batches does not matter.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentscan.operators.ingest import latest_version
-from talentscan.session import checkpoint_root
+from talentscan.sources import versions
 
 BUCKET_COLUMN = "store_bucket"
 GAMES_PER_BUCKET = 50_000
@@ -34,43 +36,36 @@ def store_bucket(appearance_id: Column, games_per_bucket: int = GAMES_PER_BUCKET
     return F.coalesce(F.floor(game / F.lit(games_per_bucket)), F.lit(-1))
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(path)
-    )
-
-
 def write_base(batch: DataFrame, path: str) -> None:
     """Creates the store from a first batch, one row per appearance id."""
-    current = latest_version(batch, "appearance_id", "scraped_at")
-    _write_buckets(current.withColumn(BUCKET_COLUMN, store_bucket(F.col("appearance_id"))), path)
+    merge_batch(batch.sparkSession, path, batch)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The stored appearances without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+    return read_buckets(spark, path).drop(BUCKET_COLUMN)
+
+
+def read_buckets(spark: SparkSession, path: str, buckets: Iterable[int] | None = None) -> DataFrame:
+    """The stored appearances of some buckets, or of all, with the bucket column."""
+    stored = versions.read_parts(spark, path, BUCKET_COLUMN, buckets)
+    if stored is None:
+        raise ValueError(f"no appearances stored at {path}")
+    return stored
 
 
-def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    """Inserts unknown ids and replaces stored rows only by later versions.
+def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> list[int]:
+    """Inserts unknown ids and replaces stored rows only by later versions; returns the buckets it touched.
 
-    The first merge into a path that holds no store yet creates it.
+    The first merge into a path that holds no store yet creates it. A batch
+    without rows changes nothing.
     """
-    checkpoint_root(spark)
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
-        write_base(batch, path)
-        return
-    incoming = batch.withColumn(BUCKET_COLUMN, store_bucket(F.col("appearance_id")))
-    touched = incoming.select(BUCKET_COLUMN).distinct()
-    stored = existing.join(touched, BUCKET_COLUMN, "left_semi")
-    columns = incoming.columns
-    combined = stored.select(*columns).unionByName(incoming)
-    merged = latest_version(combined.drop(BUCKET_COLUMN), "appearance_id", "scraped_at").withColumn(
-        BUCKET_COLUMN, store_bucket(F.col("appearance_id"))
-    )
-    _write_buckets(merged.checkpoint(eager=True), path)
+    bucket = store_bucket(F.col("appearance_id"))
+    touched = [row[0] for row in batch.select(bucket).distinct().collect()]
+    if not touched:
+        return touched
+    stored = versions.read_parts(spark, path, BUCKET_COLUMN, touched)
+    rows = batch if stored is None else stored.select(*batch.columns).unionByName(batch)
+    merged = latest_version(rows, "appearance_id", "scraped_at").withColumn(BUCKET_COLUMN, bucket)
+    versions.replace_parts(merged, path, BUCKET_COLUMN, touched)
+    return touched

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from talentscan.config import DEFAULT, STANDARD_RUN_DATE, ScoringConfig
 from talentscan.operators import events, ingest, scoring
-from talentscan.sources import sinks, store
+from talentscan.sources import sinks, store, versions
 from talentscan.streaming import partials as P
 
 
@@ -114,11 +114,19 @@ def goals_by_game_week(
 
     A watermark trails the latest game date by ``lateness``; rows for weeks
     already closed arrive too late and are dropped, and closed weeks are
-    appended to ``table`` once.
+    appended to ``table`` once. Weeks still open when the job stops are kept in
+    its state and written by a later run. Each appearance counts once, in the
+    latest version that came in time. Games dated after their own scrape are
+    typing errors and left out, since they would close all weeks before them.
     """
-    typed = ingest.typed_appearances(file_stream(spark, landing, schema)).filter(F.col("date").isNotNull())
+    typed = ingest.typed_appearances(file_stream(spark, landing, schema)).filter("date <= to_date(scraped_at)")
     timed = typed.withColumn("game_time", F.col("date").cast("timestamp")).withWatermark("game_time", lateness)
-    weekly = timed.groupBy(F.window("game_time", "7 days", "7 days", "4 days"), "competition_id").agg(
+    week = ("7 days", "7 days", "4 days")
+    latest = timed.groupBy(F.window("game_time", *week), "appearance_id").agg(
+        F.max(F.struct("scraped_at", "competition_id", "goals")).alias("latest")
+    )
+    latest = latest.select("window", "latest.competition_id", "latest.goals")
+    weekly = latest.groupBy(F.window("window", *week), "competition_id").agg(
         F.sum("goals").alias("goals"), F.count(F.lit(1)).alias("appearances")
     )
     result = weekly.select(
@@ -130,10 +138,6 @@ def goals_by_game_week(
     return _run(writer.option("path", table), available_now)
 
 
-def _touched_buckets(batch: DataFrame) -> DataFrame:
-    return batch.select(store.store_bucket(F.col("appearance_id")).alias(store.BUCKET_COLUMN)).distinct()
-
-
 def maintain_totals(
     spark: SparkSession,
     landing: str,
@@ -153,10 +157,12 @@ def maintain_totals(
     typed = ingest.typed_appearances(file_stream(spark, landing, schema))
 
     def each_batch(batch: DataFrame, _: int) -> None:
-        if batch.isEmpty():
+        batch.persist()
+        touched = store.merge_batch(spark, store_path, batch)
+        batch.unpersist()
+        if not touched:
             return
-        store.merge_batch(spark, store_path, batch)
-        P.refresh_partials(spark, store_path, partials_path, _touched_buckets(batch))
+        P.refresh_partials(spark, store_path, partials_path, touched)
         if after_batch is not None:
             after_batch(spark)
 
@@ -166,7 +172,7 @@ def maintain_totals(
 
 def read_partials(spark: SparkSession, partials_path: str) -> DataFrame:
     """The per-bucket partial aggregates kept by ``maintain_totals``."""
-    return spark.read.parquet(partials_path)
+    return versions.read_parts(spark, partials_path, store.BUCKET_COLUMN)
 
 
 def streamed_career_totals(spark: SparkSession, partials_path: str) -> DataFrame:

@@ -10,11 +10,14 @@ same values as aggregating the appearances directly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentscan.config import DEFAULT, ScoringConfig
-from talentscan.sources.store import BUCKET_COLUMN
+from talentscan.sources import versions
+from talentscan.sources.store import BUCKET_COLUMN, read_buckets
 
 COUNTERS = ("goals", "assists", "minutes_played", "yellow_cards", "red_cards")
 
@@ -31,16 +34,10 @@ def bucket_partials(stored: DataFrame, config: ScoringConfig = DEFAULT) -> DataF
     )
 
 
-def refresh_partials(spark: SparkSession, store_path: str, partials_path: str, touched: DataFrame) -> None:
-    """Recomputes the partials of the touched buckets from the store."""
-    stored = spark.read.parquet(store_path).join(touched, BUCKET_COLUMN, "left_semi")
-    fresh = bucket_partials(stored)
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(partials_path)
-    )
+def refresh_partials(spark: SparkSession, store_path: str, partials_path: str, touched: Sequence[int]) -> None:
+    """Recomputes the partials of the touched buckets, which the store holds, from their rows alone."""
+    fresh = bucket_partials(read_buckets(spark, store_path, touched))
+    versions.replace_parts(fresh, partials_path, BUCKET_COLUMN, touched)
 
 
 def _total(c: str) -> F.Column:

@@ -59,6 +59,15 @@ def test_publish_leaves_no_stale_rows(spark):
     assert sorted(r.player_id for r in sinks.read_published(spark, dest).collect()) == [0, 1, 2]
 
 
+def test_failed_publish_leaves_the_previous_report(spark):
+    dest = work_dir(spark, "publish-failure")
+    sinks.publish(spark.range(4).toDF("player_id"), dest)
+    broken = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("made to fail")).otherwise(F.col("id")).alias("player_id"))
+    with pytest.raises(Exception, match="made to fail"):
+        sinks.publish(broken, dest)
+    assert sinks.read_published(spark, dest).count() == 4
+
+
 def test_refresh_replaces_only_its_date_and_empty_run_clears_it(spark):
     store = work_dir(spark, "store-test")
     day = spark.range(4).select(F.col("id").alias("player_id"), F.lit(1.0).alias("gem_score"))

@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
 from talentscan.session import work_dir
-from talentscan.sources import store
+from talentscan.sources import store, versions
 
 SCHEMA = (
     "appearance_id string, game_id bigint, player_id bigint, player_club_id bigint, date date, player_name string, "
@@ -66,3 +68,27 @@ def test_first_merge_creates_the_store(spark):
     path = work_dir(spark, "store-new")
     store.merge_batch(spark, path, spark.createDataFrame(FIRST, SCHEMA))
     assert len(_state(spark, path)) == 3
+
+
+def test_merge_stopped_before_the_switch_loses_nothing(spark, monkeypatch):
+    path = work_dir(spark, "store-stopped")
+    store.merge_batch(spark, path, spark.createDataFrame(FIRST, SCHEMA))
+    before = _state(spark, path)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(versions, "switch", stop)
+        with pytest.raises(RuntimeError):
+            store.merge_batch(spark, path, spark.createDataFrame(SECOND, SCHEMA))
+    assert _state(spark, path) == before
+    store.merge_batch(spark, path, spark.createDataFrame(SECOND, SCHEMA))
+    assert _state(spark, path) == _run(spark, [FIRST, SECOND])
+
+
+def test_only_the_asked_buckets_are_read(spark):
+    path = work_dir(spark, "store-buckets")
+    store.merge_batch(spark, path, spark.createDataFrame(FIRST, SCHEMA))
+    files = store.read_buckets(spark, path, [5]).inputFiles()
+    assert files and all("store_bucket=5/" in file for file in files)
