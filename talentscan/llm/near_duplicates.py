@@ -85,24 +85,14 @@ def likely_similar(
 
 def _sketched(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        salts = mix(np.arange(1, BANDS + 1, dtype=_U64))
         for batch in batches:
-            out = {"n": [], "sum": [], "fold": [], "registers": [], "bands": []}
+            out = {"n": [], "sum": [], "fold": [], "registers": []}
             for found in shingle_sets(batch.column(1), width):
                 out["n"].append(len(found))
                 scrambled = mix(found + _U64(1))
                 out["sum"].append(int(found.sum(dtype=_U64).astype(np.int64)))
                 out["fold"].append(int(np.bitwise_xor.reduce(scrambled).astype(np.int64)) if len(found) else 0)
-                if not len(found):
-                    out["registers"].append(None)
-                    out["bands"].append(None)
-                    continue
-                registers = sketch(found)
-                keys = salts.copy()
-                for column in registers.reshape(BANDS, BAND_SIZE).T:
-                    keys = mix(keys + column)
-                out["registers"].append(registers.tobytes())
-                out["bands"].append(keys.view(np.int64))
+                out["registers"].append(sketch(found).tobytes() if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -110,14 +100,27 @@ def _sketched(width: int):
                     pa.array(out["sum"], pa.int64()),
                     pa.array(out["fold"], pa.int64()),
                     pa.array(out["registers"], pa.binary()),
-                    pa.array(out["bands"], pa.list_(pa.int64())),
                 ],
-                ["id", "n", "sum", "fold", "registers", "bands"],
+                ["id", "n", "sum", "fold", "registers"],
             )
 
     return run
 
 
+def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for every band of every sketch, with the hash of the band's registers."""
+    salts = mix(np.arange(1, BANDS + 1, dtype=_U64))
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        registers = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, BANDS, BAND_SIZE)
+        keys = np.tile(salts, (len(registers), 1))
+        for i in range(BAND_SIZE):
+            keys = mix(keys + registers[:, :, i])
+        ids, sizes = (np.repeat(batch.column(name).to_numpy(), BANDS) for name in ("id", "n"))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, sizes, keys.ravel().view(np.int64))], ["id", "n", "band"])
+
+
 def _estimated(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,19 +248,19 @@ def near_duplicates(
     checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     texts = texts.filter("id is not null")
-    schema = "id long, n long, sum long, fold long, registers binary, bands array<long>"
+    schema = "id long, n long, sum long, fold long, registers binary"
     sketches = texts.mapInArrow(_sketched(width), schema).checkpoint()
 
     filled = sketches.filter("n > 0")
     alike = filled.groupBy("n", "sum", "fold").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.min_by(F.struct("registers", "bands"), "id").alias("s")
+        F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("registers", "id").alias("registers")
     )
     alike = alike.checkpoint()
     copies = alike.filter("first <> last").select("n", "sum", "fold", "first")
     equal = filled.join(copies, ["n", "sum", "fold"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
-    nodes = alike.select(F.col("first").alias("id"), "n", "s.registers", "s.bands")
+    nodes = alike.select(F.col("first").alias("id"), "n", "registers")
 
-    rows = nodes.select("id", "n", F.explode("bands").alias("band"))
+    rows = nodes.mapInArrow(_banded, "id long, n long, band long")
     heads = rows.groupBy("band").agg(F.min(F.struct("id", "n")).alias("head"), F.max("id").alias("last"))
     heads = heads.filter("head.id <> last").select("band", F.col("head.id").alias("head"), F.col("head.n").alias("n_head"))
     shared = rows.join(heads, "band").checkpoint()
