@@ -264,6 +264,8 @@ def near_duplicates(
     heads = rows.groupBy("band").agg(F.min(F.struct("id", "n")).alias("head"), F.max("id").alias("last"))
     heads = heads.filter("head.id <> last").select("band", F.col("head.id").alias("head"), F.col("head.n").alias("n_head"))
     shared = rows.join(heads, "band").checkpoint()
+    # Only these texts are compared, so the others are moved no further than this.
+    texts = texts.join(shared.select("id").distinct(), "id", "left_semi").checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs of ids ``a`` and ``b`` whose sets are similar enough."""
