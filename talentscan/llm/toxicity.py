@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
@@ -33,6 +33,8 @@ EXCEPTIONS = ("clown fish", "trash can", "trash bag", "trash collection")
 #: Labelled texts that the lexicon is learned from, at most, and the terms it keeps.
 MAX_LABELLED, MAX_TERMS = 20_000, 10_000
 SHORTEST, LONGEST = 3, 12
+#: A clear term occurs in at least this many toxic texts for each other one.
+CLEAR_FROM = 50
 
 
 def _folded_character(code: int) -> str:
@@ -130,10 +132,11 @@ def _occurring(candidates: ToxicityModel):
     return run
 
 
-def _covering(weights: Mapping[str, float], texts: Sequence[Sequence[str]]) -> dict[str, float]:
-    """Picks terms greedily: each time the one that explains most of the texts without a picked term, by weight.
+def _covering(weights: Mapping[str, float], texts: Sequence[Sequence[str]], clear: Collection[str]) -> dict[str, float]:
+    """Picks all clear terms, then others greedily: each time the one that explains most texts without a picked term, by weight.
 
-    A term must explain three texts, or one if it occurs in many.
+    A term must explain three texts, or one if it occurs in many. A clear term
+    is left out only if longer ones that begin with it explain its texts.
     """
     holding: dict[str, set[int]] = {term: set() for term in weights}
     for i, terms in enumerate(texts):
@@ -141,8 +144,16 @@ def _covering(weights: Mapping[str, float], texts: Sequence[Sequence[str]]) -> d
             holding[term].add(i)
     enough, common = max(3, len(texts) // 300), max(10, len(texts) // 20)
     frequent = {term for term, texts_with in holding.items() if len(texts_with) >= common}
-    holding = {term: texts_with for term, texts_with in holding.items() if texts_with}
     picked: dict[str, float] = {}
+    explained: set[int] = set()
+    by_longer: dict[str, set[int]] = defaultdict(set)
+    for term in sorted(frequent.intersection(clear), key=lambda term: (-len(term), term)):
+        if len(holding[term] - by_longer[term]) >= enough:
+            picked[term] = weights[term]
+            explained |= holding[term]
+            for size in range(SHORTEST, len(term)):
+                by_longer[term[:size]] |= holding[term]
+    holding = {term: left for term, texts_with in holding.items() if (left := texts_with - explained)}
     while holding:
         best = max(holding, key=lambda term: (len(holding[term]) * weights[term] ** 2, len(term), term))
         covered = set(holding.pop(best))
@@ -163,9 +174,10 @@ def fit(
 
     Other labels and null texts are left out. Above MAX_LABELLED labels, about
     that many are drawn by the hash of their id, before any text is read. Terms
-    need a clearly positive weight: two standard errors above 1.5. Of those,
-    only the ones that explain toxic texts not explained by a stronger term are
-    kept, so chance companions of real abuse, as in copies of one text, drop out.
+    need a clearly positive weight: two standard errors above 1.5. Frequent ones
+    that other texts hardly ever hold are all kept. Of the rest, only those that
+    explain toxic texts not explained by a stronger term are kept, so chance
+    companions of real abuse, as in copies of one text, drop out.
     """
     checkpoint_root(documents.sparkSession)
     labels = labels.filter(F.col(label_column).isin(0, 1)).select(id_column, F.col(label_column).cast("int").alias("label"))
@@ -183,9 +195,11 @@ def fit(
     doubt = 2 * F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("other") + 0.5))
     strong = counts.filter(F.col("term") != "").filter(F.col("toxic") >= max(4, totals.toxic // 200))
     strong = strong.withColumn("weight", weight).filter(F.col("weight") - doubt > 1.5)
-    found = {row.term: row.weight for row in strong.orderBy(F.desc("weight"), "term").limit(MAX_TERMS).collect()}
+    strong = strong.orderBy(F.desc("weight"), "term").limit(MAX_TERMS).collect()
+    found = {row.term: row.weight for row in strong}
+    clear = frozenset(row.term for row in strong if row.toxic >= CLEAR_FROM * row.other)
     toxic_rows = sample.filter("label = 1").select("text").mapInArrow(_occurring(ToxicityModel(found, ())), "terms array<string>")
-    model = ToxicityModel(_covering(found, [row.terms for row in toxic_rows.collect()]), EXCEPTIONS)
+    model = ToxicityModel(_covering(found, [row.terms for row in toxic_rows.collect()], clear), EXCEPTIONS)
     scored = with_evidence(sample, model).select(F.round("evidence", 1).alias("x"), "label").groupBy("x", "label").count().collect()
     return _scaled(model, np.array([[row.x, row.label, row["count"]] for row in scored], float))
 

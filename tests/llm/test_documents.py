@@ -119,6 +119,18 @@ def test_toxic_words_are_learned_and_found_in_disguise(spark):
     assert scores[0] > 0.5 and max(scores[1:]) < 0.3
 
 
+def test_every_clear_word_of_abuse_is_learned(spark):
+    rng = random.Random(2)
+    # Made-up labelled texts; "vilefoo", "grimbar" and "nastqux" play words of abuse, and the first occurs in all toxic texts.
+    abuse = [" vilefoo", " vilefoo grimbar", " vilefoo nastqux grimbar"]
+    rows = [(i, " ".join(rng.choice("abcdefgh") * 4 for _ in range(30)) + (abuse[i % 3] if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(600)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled.drop("toxic"), labelled.drop("text"))
+    texts = ["such a vilefoo thing", "such a grimbar thing", "such a nastqux thing", "such a nice thing"]
+    scores = [r.score for r in toxicity.with_evidence(_documents(spark, texts), model).orderBy("doc_id").collect()]
+    assert min(scores[:3]) > 0.5 and scores[3] < 0.3
+
+
 def test_languages_and_quality_on_odd_rows(spark):
     # Made-up languages with letters of their own.
     rows = [(i, " ".join(random.Random(i).choices(["aba", "bab", "baa"] if i % 2 else ["xyx", "yyx", "xxy"], k=30)) + ".", "ab" if i % 2 else "xy") for i in range(200)]
