@@ -3,8 +3,10 @@
 Texts are folded first: look-alike letters of other scripts, accents, digits and
 signs that stand for letters all become the plain letter, so that disguised
 spellings match. The lexicon holds beginnings of words, weighted by how much
-more often toxic texts contain them. The matched weight is normalised by the
-length of the text, and matches inside exception phrases do not count.
+more often toxic texts contain them. Terms that harmless texts use now and then
+count only beyond what such texts of the same length hold. The matched weight is
+normalised by the length of the text, and matches inside exception phrases do
+not count.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import math
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import ahocorasick
 import numpy as np
@@ -60,42 +62,53 @@ def fold(text: str) -> str:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of folded word beginnings, exception phrases, and the logistic scale of the evidence."""
+    """Weights of folded word beginnings, exception phrases, and the logistic scale of the evidence.
+
+    ``background`` is the weight a character that harmless texts collect from
+    terms that are not in ``clear``.
+    """
 
     terms: Mapping[str, float]
     exceptions: Sequence[str]
     offset: float = -2.0
     slope: float = 1.0
+    clear: Collection[str] = frozenset()
+    background: float = 0.0
 
     def automaton(self) -> ahocorasick.Automaton:
         built = ahocorasick.Automaton()
         for term, weight in self.terms.items():
-            built.add_word(term, (len(term), weight))
+            built.add_word(term, (len(term), weight, term in self.clear))
         for phrase in self.exceptions:
-            built.add_word(fold(phrase), (len(phrase), None))
+            built.add_word(fold(phrase), (len(phrase), None, False))
         built.make_automaton()
         return built
 
+    def evidence(self, clear: float, doubtful: float, length: int) -> float:
+        """The matched weight beyond the background over the length of the text, on a slowly growing scale of length."""
+        return (clear + max(0.0, doubtful - self.background * length)) / (1 + math.log1p(length / 1000))
+
     def chance(self, evidence: float) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.offset + self.slope * evidence))))
 
 
-def evidence(text: str | None, automaton: ahocorasick.Automaton) -> float:
-    """The weight of all matched words over the length of the text, on a slowly growing scale of length."""
+def matched(text: str | None, automaton: ahocorasick.Automaton) -> tuple[float, float, int]:
+    """The weight of all words matched by clear terms and by others, and the length of the text."""
     if not text or not len(automaton):
-        return 0.0
+        return 0.0, 0.0, len(text or "")
     folded, found, excused = fold(text), {}, []
-    for end, (length, weight) in automaton.iter(folded):
+    for end, (length, weight, clear) in automaton.iter(folded):
         start = end - length + 1
         if start and folded[start - 1].isalpha():
             continue
         if weight is None:
             excused.append((start, end))
         else:
-            found[start] = max(weight, found.get(start, 0.0))
+            found[start] = max((weight, clear), found.get(start, (0.0, False)))
     for start, end in excused:
-        found = {at: weight for at, weight in found.items() if not start <= at <= end}
-    return sum(found.values()) / (1 + math.log1p(len(text) / 1000)) if found else 0.0
+        found = {at: match for at, match in found.items() if not start <= at <= end}
+    clear, doubtful = (sum(weight for weight, is_clear in found.values() if is_clear == kind) for kind in (True, False))
+    return float(clear), float(doubtful), len(text)
 
 
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +138,7 @@ def _occurring(candidates: ToxicityModel):
             for text in batch.column(0).to_pylist():
                 folded = fold(text)
                 ends = automaton.iter(folded) if len(automaton) else ()
-                spans = ((end - length + 1, end + 1) for end, (length, _) in ends)
+                spans = ((end - length + 1, end + 1) for end, (length, *_) in ends)
                 found.append(sorted({folded[a:b] for a, b in spans if not a or not folded[a - 1].isalpha()}))
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string()))], ["terms"])
 
@@ -167,6 +180,19 @@ def _covering(weights: Mapping[str, float], texts: Sequence[Sequence[str]], clea
     return picked
 
 
+def _matches(model: ToxicityModel):
+    """What ``matched`` finds in each text, with the text's label."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = model.automaton()
+        for batch in batches:
+            found = [matched(text.as_py(), automaton) for text in batch.column(0)]
+            columns = [pa.array([row[i] for row in found], kind) for i, kind in enumerate((pa.float64(), pa.float64(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], ["clear", "doubtful", "length", "label"])
+
+    return run
+
+
 def fit(
     documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic"
 ) -> ToxicityModel:
@@ -199,21 +225,34 @@ def fit(
     found = {row.term: row.weight for row in strong}
     clear = frozenset(row.term for row in strong if row.toxic >= CLEAR_FROM * row.other)
     toxic_rows = sample.filter("label = 1").select("text").mapInArrow(_occurring(ToxicityModel(found, ())), "terms array<string>")
-    model = ToxicityModel(_covering(found, [row.terms for row in toxic_rows.collect()], clear), EXCEPTIONS)
-    scored = with_evidence(sample, model).select(F.round("evidence", 1).alias("x"), "label").groupBy("x", "label").count().collect()
-    return _scaled(model, np.array([[row.x, row.label, row["count"]] for row in scored], float))
+    terms = _covering(found, [row.terms for row in toxic_rows.collect()], clear)
+    proven = frozenset(row.term for row in strong if row.term in clear and row.toxic >= CLEAR_FROM)
+    model = ToxicityModel(terms, EXCEPTIONS, clear=proven.intersection(terms))
+    # About MAX_LABELLED rows of four numbers.
+    rows = sample.mapInArrow(_matches(model), "clear double, doubtful double, length long, label int").collect()
+    return _scaled(replace(model, background=_background(rows)), rows)
+
+
+def _background(rows: Sequence[tuple[float, float, int, int]]) -> float:
+    """The weight a character that doubtful terms have in the harmless texts that hold any.
+
+    Texts without them are left out: they may be in languages that lack these
+    terms, and would thin out the rate of the languages that have them.
+    """
+    holders = [(doubtful, length) for _, doubtful, length, label in rows if not label and doubtful]
+    return sum(weight for weight, _ in holders) / max(1, sum(length for _, length in holders))
 
 
-def _scaled(model: ToxicityModel, points: np.ndarray) -> ToxicityModel:
-    """Fits offset and slope to rows of evidence, label and count by damped Newton steps."""
-    x, y, n = points.T
+def _scaled(model: ToxicityModel, rows: Sequence[tuple[float, float, int, int]]) -> ToxicityModel:
+    """Fits offset and slope to the matches and labels of texts by damped Newton steps."""
+    x, y = np.array([[model.evidence(*found), label] for *found, label in rows], float).T
     inputs, beta = np.stack([np.ones_like(x), x]), np.array([-2.0, 1.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(beta @ inputs, -30, 30)))
-        gradient = inputs @ (n * (y - p)) - np.array([0.0, 1e-2]) * beta
-        curvature = (inputs * (n * p * (1 - p))) @ inputs.T + np.diag([1e-3, 1e-2])
+        gradient = inputs @ (y - p) - np.array([0.0, 1e-2]) * beta
+        curvature = (inputs * (p * (1 - p))) @ inputs.T + np.diag([1e-3, 1e-2])
         beta = beta + np.clip(np.linalg.solve(curvature, gradient), -1, 1)
-    return ToxicityModel(model.terms, model.exceptions, float(beta[0]), float(max(beta[1], 0.0)))
+    return replace(model, offset=float(beta[0]), slope=float(max(beta[1], 0.0)))
 
 
 def with_evidence(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -224,7 +263,7 @@ def with_evidence(documents: DataFrame, model: ToxicityModel, text_column: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = model.automaton()
         for batch in batches:
-            found = [evidence(text.as_py(), automaton) for text in batch.column(text_column)]
+            found = [model.evidence(*matched(text.as_py(), automaton)) for text in batch.column(text_column)]
             columns = [*batch.columns, pa.array(found, pa.float64()), pa.array([model.chance(x) for x in found], pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "evidence", "score"])
 

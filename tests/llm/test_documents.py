@@ -131,6 +131,21 @@ def test_every_clear_word_of_abuse_is_learned(spark):
     assert min(scores[:3]) > 0.5 and scores[3] < 0.3
 
 
+def test_chance_matches_in_long_texts_do_not_add_up(spark):
+    rng = random.Random(3)
+
+    def text(words, share):
+        return " ".join("murkfoo" if rng.random() < share else rng.choice("abcdefgh") * 4 for _ in range(words))
+
+    # Made-up labelled texts; toxic ones say "murkfoo" often, others now and then.
+    rows = [(i, text(100, 0.1 if i % 4 == 0 else 0.0005), int(i % 4 == 0)) for i in range(1200)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled.drop("toxic"), labelled.drop("text"))
+    texts = [text(60_000, 0.0005), text(60_000, 0.1), text(100, 0.1)]
+    scores = [r.score for r in toxicity.with_evidence(_documents(spark, texts), model).orderBy("doc_id").collect()]
+    assert scores[0] < 0.3 and min(scores[1:]) > 0.5
+
+
 def test_languages_and_quality_on_odd_rows(spark):
     # Made-up languages with letters of their own.
     rows = [(i, " ".join(random.Random(i).choices(["aba", "bab", "baa"] if i % 2 else ["xyx", "yyx", "xxy"], k=30)) + ".", "ab" if i % 2 else "xy") for i in range(200)]
