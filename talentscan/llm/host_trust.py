@@ -4,7 +4,8 @@ Editors' rules decide on some addresses. Their verdicts seed two walks over the
 graph of hosts: trust flows along links from allowed hosts, since good sites
 link to good ones, and distrust flows against them from blocked hosts, since
 those who link to bad sites are suspect. A host that no rule fits is judged by
-which of the two reaches it more strongly.
+which of the two reaches it more strongly, and is blocked only if much of what
+it links to is bad.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ DAMPING = 0.85
 ROUNDS = 20
 #: Ranks are written to the shared checkpoint folder once in this many rounds.
 ROUNDS_A_WRITE = 5
-#: Hosts with less than this share of trust in all that reached them are blocked.
+#: Only hosts with less than this share of trust in all that reached them are blocked,
 TRUST_FROM = 0.5
+#: and only from this exposure, which a host has if nearly half of its links lead straight to blocked pages.
+EXPOSED_FROM = 0.4
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINKED_HOST = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -70,30 +73,38 @@ def host_links(pages: DataFrame, host: str = "host", html_column: str = "html")
 
 
 def propagated(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank of trust and of reversed distrust: columns ``host``, ``trust`` and ``distrust``.
-
-    ``seeds`` holds ``host`` with non-negative weights ``trust`` and
-    ``distrust``. Only hosts that one of the two reaches are returned. Both
-    walks share one table of steps, so a round is one join and one aggregation,
-    which sums the shares of much-linked hosts before the shuffle.
+    """Personalised PageRank of trust and of reversed distrust: columns ``host``, ``trust``, ``distrust`` and ``exposure``.
+
+    ``seeds`` holds ``host`` with weights ``trust`` and ``distrust`` from 0 to
+    1. Only hosts that one of the two reaches are returned. Distrust is divided
+    among all who link to a host, so it shrinks with their number. Exposure does
+    not: it is the chance that a reader who starts at the host and follows links
+    comes to a distrusted page before giving up, whatever the size of the graph.
+    All walks share one table of steps, so a round is one join and one
+    aggregation, which sums the shares of much-linked hosts before the shuffle.
     """
     checkpoint_root(links.sparkSession)
     steps = links.withColumn("kind", F.lit("trust")).union(links.select(F.col("b"), F.col("a"), "weight", F.lit("distrust")))
     leaving = steps.groupBy("kind", "a").agg(F.sum("weight").alias("all"))
-    steps = steps.join(leaving, ["kind", "a"]).select("kind", "a", "b", (F.col("weight") / F.col("all")).alias("share")).checkpoint()
-    seeds = seeds.unpivot("host", ["trust", "distrust"], "kind", "weight").filter("weight > 0")
+    steps = steps.join(leaving, ["kind", "a"]).select("kind", "a", "b", (F.col("weight") / F.col("all")).alias("share"))
+    onward = F.col("share") * (1 - F.coalesce("distrust", F.lit(0.0)))
+    exposing = steps.filter("kind = 'trust'").join(seeds.select(F.col("host").alias("a"), "distrust"), "a", "left")
+    steps = steps.union(exposing.select(F.lit("exposure"), "b", "a", onward)).checkpoint()
+    seeds = seeds.withColumn("exposure", F.col("distrust"))
+    seeds = seeds.unpivot("host", ["trust", "distrust", "exposure"], "kind", "weight").filter("weight > 0")
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("all"))
-    start = seeds.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("all")).alias("rank")).checkpoint()
+    share = F.when(F.col("kind") == "exposure", F.col("weight")).otherwise(F.col("weight") / F.col("all"))
+    start = seeds.join(total, "kind").select("kind", "host", share.alias("rank")).checkpoint()
     ranks = start
     for number in range(1, ROUNDS + 1):
         moved = ranks.withColumnRenamed("host", "a").join(steps, ["kind", "a"])
         moved = moved.select("kind", F.col("b").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
-        back = start.withColumn("rank", F.col("rank") * (1 - DAMPING))
+        back = start.withColumn("rank", F.col("rank") * F.when(F.col("kind") == "exposure", 1.0).otherwise(1 - DAMPING))
         ranks = moved.union(back).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
         if number % ROUNDS_A_WRITE == 0 or number == ROUNDS:
             ranks = ranks.checkpoint()
     return ranks.groupBy("host").agg(
-        *[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust")]
+        *[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust", "exposure")]
     )
 
 
@@ -102,9 +113,10 @@ def judged(pages: DataFrame, rules: Mapping[str, str], id_column: str = "page_id
 
     ``rules`` maps addresses without a scheme, such as ``example.org/news/``, to
     ``allow`` or ``block``. The fitting rule decides on its pages and makes
-    their host a seed, by its number of such pages. Other pages get the verdict
+    their host a seed, by their share of its pages. Other pages get the verdict
     of their host: ``block`` if less than TRUST_FROM of what reached it is
-    trust. Hosts that nothing reached, and addresses without a host, are allowed.
+    trust, and its exposure to blocked pages is at least EXPOSED_FROM. Hosts that
+    nothing reached, and addresses without a host, are allowed.
     """
     html = [c for c in ("html",) if c in pages.columns]
     pages = pages.select(
@@ -113,11 +125,12 @@ def judged(pages: DataFrame, rules: Mapping[str, str], id_column: str = "page_id
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     ruled = pages.withColumn("rule", rule).withColumn("ruled", verdicts[F.col("rule")])
-    seeds = ruled.filter("ruled is not null").groupBy("host").agg(
-        F.count_if(F.col("ruled") == "allow").alias("trust"), F.count_if(F.col("ruled") == "block").alias("distrust")
+    seeds = ruled.groupBy("host").agg(
+        *[(F.count_if(F.col("ruled") == ruling) / F.count(F.lit(1))).alias(kind) for ruling, kind in (("allow", "trust"), ("block", "distrust"))]
     )
     ranks = propagated(host_links(pages), seeds)
-    trusted = F.coalesce(F.col("trust") >= TRUST_FROM * (F.col("trust") + F.col("distrust")), F.lit(True))
+    trusted = F.col("trust") >= TRUST_FROM * (F.col("trust") + F.col("distrust"))
+    trusted = F.coalesce(trusted | (F.col("exposure") < EXPOSED_FROM), F.lit(True))
     return ruled.drop(*html).join(ranks, "host", "left").select(
         id_column, "host", "path", "rule",
         F.coalesce("ruled", F.when(trusted, "allow").otherwise("block")).alias("verdict"), "trust", "distrust",

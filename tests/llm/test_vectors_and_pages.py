@@ -47,3 +47,17 @@ def test_rules_decide_and_links_judge_the_rest(spark):
         6: ("", "", None, "allow"),
         7: ("", "", None, "allow"),
     }
+
+
+def test_a_little_distrust_blocks_no_host(spark):
+    bad_link = '<a href="http://bad.net/x">x</a>'
+    pages = [(f"http://s{i}.shared.com/{'de' if i < 3 else 'en'}/", "") for i in range(20)]
+    pages += [(f"http://large.io/{'de' if i == 0 else 'en'}/{i}", "") for i in range(20)]
+    pages += [("http://bad.net/", ""), *[(f"http://farm{i}.io/", bad_link) for i in range(8)]]
+    pages += [("http://news.io/", bad_link + "".join(f'<a href="http://other{i}.io/">x</a>' for i in range(9)))]
+    df = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    rules = {"net/": "block", "shared.com/de/": "block", "large.io/de/": "block"}
+    blocked = {r.page_id for r in host_trust.judged(df, rules).filter("verdict = 'block'").collect()}
+    assert {pages[i][0] for i in blocked} == {
+        *[f"http://s{i}.shared.com/de/" for i in range(3)], "http://large.io/de/0", "http://bad.net/", *[f"http://farm{i}.io/" for i in range(8)]
+    }
