@@ -139,14 +139,14 @@ def _estimated(similarity: float):
 
 def _compared(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, last_set = None, None
+        last, last_text, last_set = None, None, None
         for batch in batches:
             keep = []
             ids = batch.column("a").to_pylist()
             texts = batch.column("text_a")
             for i, other in enumerate(shingle_sets(batch.column("text_b"), width)):
-                if ids[i] != last:
-                    last, last_set = ids[i], next(shingle_sets(texts.slice(i, 1), width))
+                if ids[i] != last or not texts[i].equals(last_text):
+                    last, last_text, last_set = ids[i], texts[i], next(shingle_sets(texts.slice(i, 1), width))
                 both = np.concatenate((last_set, other))
                 both.sort()
                 shared = int((both[1:] == both[:-1]).sum())

@@ -3,13 +3,14 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from talentscan.llm import language, mixing, quality, sharding, toxicity
 from talentscan.llm.decontamination import benchmark_hits, hit_words
 from talentscan.llm.line_spread import without_boilerplate
-from talentscan.llm.near_duplicates import near_duplicates
+from talentscan.llm.near_duplicates import _compared, near_duplicates
 
 KIND = "doc_id long, text string, source string, shard string, row_ string"
 
@@ -55,6 +56,12 @@ def test_near_duplicate_groups_match_all_pairs(spark, percent):
     assert got == _plain_groups(texts, percent)
 
 
+def test_each_text_of_a_repeated_id_is_compared_by_its_own_words():
+    first, second = (" ".join(f"{c}{i}" for i in range(30)) for c in "xy")
+    rows = pa.RecordBatch.from_pydict({"a": [1, 1], "b": [2, 3], "text_a": [first, second], "text_b": [first, second]})
+    assert next(_compared(5, 80)(iter([rows]))).column("b").to_pylist() == [2, 3]
+
+
 def test_benchmark_hits_match_a_plain_search(spark):
     texts = _texts(40)
     items = [(1, texts[7]), (2, "two words"), (3, None), (4, ""), (10, " ".join(texts[8].split()[:12]))]
