@@ -92,6 +92,14 @@ def nearest_rows(
             yield int(query_ids[i]), ids[rows][order], exact[order]
 
 
+def _distinct(vectors: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors and their ids without repeated rows."""
+    if len(np.unique(ids)) == len(ids):
+        return vectors, ids
+    rows = np.sort(np.unique(np.column_stack([ids.view(np.float64), vectors]).view(np.int64), axis=0, return_index=True)[1])
+    return vectors[rows], ids[rows]
+
+
 def _searched(k: int, reach: float):
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         out: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
@@ -101,7 +109,10 @@ def _searched(k: int, reach: float):
                 np.array(t.column("vector").combine_chunks().flatten(), np.float64).reshape(-1, width) for t in (vectors, queries)
             )
             ids, asked_ids = (t.column("id").to_numpy() for t in (vectors, queries))
-            for query, found, scores in nearest_rows(asked, asked_ids, points, ids, k, reach):
+            (points, ids), (asked, asked_ids) = _distinct(points, ids), _distinct(asked, asked_ids)
+            # So many rows hold k different ids, also if the most repeated ids come first.
+            rows = min(len(ids), k * int(np.unique(ids, return_counts=True)[1].max()))
+            for query, found, scores in nearest_rows(asked, asked_ids, points, ids, max(k, rows), reach):
                 out["query_id"].append(np.full(len(found), query))
                 out["vec_id"].append(found)
                 out["score"].append(scores)
@@ -120,7 +131,8 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, ties to
     the smaller id. Vectors that are null, all zero, or hold a null or
     non-finite component take no part, on either side; nor do rows without an
-    id. Vectors meet only queries of their own dimension.
+    id. Vectors meet only queries of their own dimension. Rows that share an id
+    count as one, with the best of their scores.
 
     Vectors are dealt into shards of about SHARD_ROWS and queries into blocks
     of about BLOCK_ROWS; each pair of a shard and a block is one bounded task,
@@ -145,6 +157,7 @@ def nearest_neighbours(
     left = dealt(points, "shard", shards, "block", blocks).groupBy(*keys)
     right = dealt(asked, "block", blocks, "shard", shards).groupBy(*keys)
     found = left.cogroup(right).applyInArrow(_searched(k, reach), "query_id long, vec_id long, score double")
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

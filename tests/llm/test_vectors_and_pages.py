@@ -23,6 +23,18 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert set(got) == set(range(0, 1500, 50))
 
 
+def test_repeated_vectors_take_one_place(spark):
+    vectors = np.random.default_rng(5).normal(size=(300, 4))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    twice = spark.createDataFrame(rows + rows[:150], "vec_id long, embedding array<double>")
+    found = [
+        [tuple(r) for r in nearest_neighbours(df, df.filter("vec_id % 50 = 0"), 20).orderBy("query_id", "rank").select("query_id", "rank", "vec_id").collect()]
+        for df in (once, twice)
+    ]
+    assert found[0] == found[1] and len(found[0]) == 6 * 20
+
+
 def test_rules_decide_and_links_judge_the_rest(spark):
     def link(host):
         return f'<a href="http://{host}/x">x</a>'
