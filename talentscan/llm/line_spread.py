@@ -55,9 +55,11 @@ def without_boilerplate(
     """
     checkpoint_root(documents.sparkSession)
     widespread = widespread_lines(documents, site, min_sites, text_column).checkpoint()
-    carried = documents.select(F.col(id_column).alias("id_"), F.explode(F.array_distinct(line_hashes(F.col(text_column)))).alias("line"))
+    # Rows without an id are told apart by their text. Rows that meet by chance do no harm: only widespread lines are cut.
+    key = F.when(F.col(id_column).isNull(), F.xxhash64(text_column)).otherwise(F.xxhash64(id_column)).alias("id_")
+    carried = documents.select(key, F.explode(F.array_distinct(line_hashes(F.col(text_column)))).alias("line"))
     carried = carried.join(widespread, "line", "left_semi").groupBy("id_").agg(F.collect_set("line").alias("cut_"))
-    rows = documents.select(F.struct(*documents.columns).alias("row_"), F.col(id_column).alias("id_"))
+    rows = documents.select(F.struct(*documents.columns).alias("row_"), key)
     rows = rows.join(carried, "id_", "left")
     text = F.col("row_").getField(text_column)
     lines = F.arrays_zip(F.split(text, "\n").alias("line"), line_hashes(text).alias("hash"))

@@ -115,6 +115,12 @@ def test_widespread_lines_go_and_others_stay(spark):
     assert few.agg(F.sum("lines_removed")).first()[0] == 0
 
 
+def test_widespread_lines_go_without_an_id(spark):
+    rows = [(None if i % 2 else i, f"own {i}\nShare this page", "abcdef"[i % 6]) for i in range(12)]
+    cleaned = without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=5)
+    assert {r.text for r in cleaned.collect()} == {f"own {i}" for i in range(12)}
+
+
 def test_toxic_words_are_learned_and_found_in_disguise(spark):
     rng = random.Random(1)
     # Made-up labelled texts; "vilefoo" plays the word of abuse.
