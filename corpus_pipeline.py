@@ -17,10 +17,17 @@ from talentscan.session import work_dir
 from talentscan.sources.tables import read_table
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """The documents with names for all further columns that no operator gives to its own results."""
+    return docs.toDF(*[c if c in ("doc_id", "text", "source") else f"given_{i}_" for i, c in enumerate(docs.columns)])
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the toxicity lexicon does not reject."""
     model = queries.toxicity_model(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.with_evidence(docs, model).filter(F.col("score") < queries.TOXIC_FROM).select(docs.columns)
+    given = _set_apart(docs)
+    kept = toxicity.with_evidence(given, model).filter(F.col("score") < queries.TOXIC_FROM)
+    return kept.select(given.columns).toDF(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,14 +38,16 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents in which no benchmark passage occurs."""
-    hits = benchmark_hits(docs, read_table(spark, tables_dir, "benchmark"))
-    return hits.filter(F.size("spans") == 0).select(docs.columns)
+    given = _set_apart(docs)
+    hits = benchmark_hits(given, read_table(spark, tables_dir, "benchmark"))
+    return hits.filter(F.size("spans") == 0).select(given.columns).toDF(*docs.columns)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The training mix: each document as often as its source's target weight asks for, which may be never."""
-    drawn = queries.mix_documents(docs, queries.text_words())
-    return drawn.filter("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    given = _set_apart(docs)
+    drawn = queries.mix_documents(given, queries.text_words()).filter("copies > 0")
+    return drawn.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(given.columns).toDF(*docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
