@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentscan.llm import host_trust, language, mixing, quality, sharding, toxicity
+from talentscan.llm import alignment, host_trust, language, mixing, quality, sharding, toxicity
 from talentscan.llm.decontamination import benchmark_hits, hit_words
 from talentscan.llm.line_spread import without_boilerplate
 from talentscan.llm.near_duplicates import near_duplicates
@@ -145,3 +147,17 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page with the rule that fits its address, and the verdict of that rule or of its host's links."""
     return host_trust.judged(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how well the corpus supports the matches.
+
+    ``tokenizers`` is the folder of the vocabulary files, the value of TOKENIZER_DIR by default.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = alignment.aligned(
+        read_table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model", ["doc_id"]
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    supported = alignment.with_link_support(found.withColumn("groups_sha256", digest).drop("groups"))
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
