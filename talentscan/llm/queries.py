@@ -12,6 +12,7 @@ from talentscan.llm.decontamination import benchmark_hits, hit_words
 from talentscan.llm.line_spread import without_boilerplate
 from talentscan.llm.near_duplicates import near_duplicates
 from talentscan.llm.nearest import nearest_neighbours
+from talentscan.llm.page_text import main_texts
 from talentscan.sources.tables import read_table
 
 SHARDS = 24
@@ -161,3 +162,9 @@ def token_alignment(spark: SparkSession, tables_dir: str, tokenizers: str | None
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     supported = alignment.with_link_support(found.withColumn("groups_sha256", digest).drop("groups"))
     return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    texts = main_texts(read_table(spark, tables_dir, "pages"), ["page_id", "url"])
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
