@@ -23,6 +23,7 @@ def parse_args(argv=None) -> argparse.Namespace:
     parser.add_argument("--tables", required=True, help="folder holding the scraped tables")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="how the tables are stored")
     parser.add_argument("--output", required=True, help="CSV folder, report store or destination table")
+    parser.add_argument("--view", help="catalog view that shows the published or refreshed report to other Spark readers")
     parser.add_argument("--as-of", default=dt.date.today().isoformat(), help="run date, yyyy-MM-dd (default today)")
     parser.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
     return parser.parse_args(argv)
@@ -36,9 +37,9 @@ def main(argv=None) -> int:
     if args.command == "report":
         publishing.scouting_report(spark, tables_dir, as_of, output=args.output)
     elif args.command == "refresh":
-        sinks.refresh_partition(scouting.report(spark, tables_dir, as_of), args.output, as_of)
+        sinks.refresh_partition(scouting.report(spark, tables_dir, as_of), args.output, as_of, view=args.view)
     else:
-        sinks.publish(scouting.report(spark, tables_dir, as_of), args.output)
+        sinks.publish(scouting.report(spark, tables_dir, as_of), args.output, view=args.view)
     return 0
 
 

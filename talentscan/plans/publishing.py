@@ -42,13 +42,16 @@ def publish_report(
     earlier: RunDate = "2026-06-01",
     as_of: RunDate = STANDARD_RUN_DATE,
     destination: str | None = None,
+    view: str = "published_scouting_report",
 ) -> DataFrame:
-    """Publishes an earlier run, then replaces it entirely with the run for ``as_of``."""
+    """Publishes an earlier run, then replaces it entirely with the run for ``as_of``.
+
+    Returns the catalog view ``view`` as any Spark reader sees it afterwards.
+    """
     dest = destination or work_dir(spark, "published_report")
-    sinks.publish(report(spark, tables_dir, earlier), dest)
-    latest = report(spark, tables_dir, as_of)
-    sinks.publish(latest, dest)
-    return sinks.read_published(spark, dest).select(*latest.columns)
+    for day in (earlier, as_of):
+        sinks.publish(report(spark, tables_dir, day), dest, view=view)
+    return spark.table(view)
 
 
 def weekly_refresh(
@@ -56,14 +59,16 @@ def weekly_refresh(
     tables_dir: str,
     run_dates: tuple[RunDate, ...] = ("2026-06-01", "2026-06-08", "2026-06-01"),
     store: str | None = None,
+    view: str = "weekly_scouting_reports",
 ) -> DataFrame:
-    """Refreshes a date-partitioned report store once per run date, in order."""
+    """Refreshes a date-partitioned report store once per run date, in order.
+
+    Returns the catalog view ``view`` as any Spark reader sees it afterwards.
+    """
     path = store or work_dir(spark, "report_store")
-    last = None
     for day in run_dates:
-        last = report(spark, tables_dir, day)
-        sinks.refresh_partition(last, path, day)
-    return sinks.read_store(spark, path, last)
+        sinks.refresh_partition(report(spark, tables_dir, day), path, day, view=view)
+    return spark.table(view)
 
 
 # Reference SQL (DuckDB): what each job's output holds afterwards.

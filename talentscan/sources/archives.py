@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 CHUNK_ROWS = 20_000
+#: Python's reader refuses fields beyond 131,072 characters unless it is told otherwise.
+LONGEST_FIELD = 2**31 - 1
 
 
 def _member_rows(content: bytes, member: str, columns: Sequence[str]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(LONGEST_FIELD)
     with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(member) as raw:
         text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
         reader = csv.reader(text, quoting=csv.QUOTE_NOTNULL)

@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from talentscan.sources import versions
 
 
-def publish(df: DataFrame, destination: str, fmt: str = "parquet") -> None:
+def publish(df: DataFrame, destination: str, fmt: str = "parquet", view: str | None = None) -> None:
     """Replaces everything at ``destination`` with the rows of ``df``.
 
-    No row of an earlier, longer run survives a shorter one. Readers use
-    ``read_published`` and see the earlier rows until the new ones are complete,
-    also if this run fails.
+    No row of an earlier, longer run survives a shorter one, and a run that
+    fails leaves the earlier rows in place. Name a catalog ``view`` to let any
+    Spark reader see the current report as a table of that name; inside this
+    library, ``read_published`` reads it by path. Views need the parquet format.
     """
     versions.replace_whole(df, destination, fmt)
+    if view:
+        versions.show(df, destination, view)
 
 
 def read_published(spark: SparkSession, destination: str, fmt: str = "parquet") -> DataFrame:
@@ -24,16 +27,23 @@ def read_published(spark: SparkSession, destination: str, fmt: str = "parquet")
     return versions.read_whole(spark, destination, fmt)
 
 
-def refresh_partition(df: DataFrame, store: str, run_date: dt.date | str, partition_col: str = "date") -> None:
-    """Replaces the run date's folder of ``store`` with ``df`` and leaves other dates alone.
+def refresh_partition(
+    df: DataFrame, store: str, run_date: dt.date | str, partition_col: str = "date", view: str | None = None
+) -> None:
+    """Replaces the run date's rows in ``store`` with ``df``, which holds no other date, and leaves other dates alone.
 
-    The store is plain folders, one per date, so any later process sees all
-    dates. An empty ``df`` empties its own date.
+    An empty ``df`` empties its own date. A run that fails changes nothing. The
+    catalog ``view`` shows all dates to any Spark reader; ``read_store`` reads them by path.
     """
     stamp = run_date.isoformat() if isinstance(run_date, dt.date) else str(dt.date.fromisoformat(run_date))
-    df.drop(partition_col).write.mode("overwrite").parquet(f"{store.rstrip('/')}/{partition_col}={stamp}")
+    versions.replace_parts(df, store.rstrip("/"), partition_col, [stamp])
+    if view:
+        versions.show(df, store.rstrip("/"), view, partition_col)
 
 
-def read_store(spark: SparkSession, store: str, like: DataFrame) -> DataFrame:
+def read_store(spark: SparkSession, store: str, like: DataFrame, partition_col: str = "date") -> DataFrame:
     """All dates of the store, with the column order and types of ``like``."""
-    return spark.read.schema(like.schema).parquet(store).select(*like.columns)
+    stored = versions.read_parts(spark, store.rstrip("/"), partition_col)
+    if stored is None:
+        return spark.createDataFrame([], like.schema)
+    return stored.select(*[stored[f.name].cast(f.dataType).alias(f.name) for f in like.schema])

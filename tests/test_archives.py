@@ -19,3 +19,12 @@ def test_named_member_of_every_archive(spark):
             archive.writestr("rows.csv", body)
     got = sorted((r.a, r.b) for r in read_zipped_csv(spark, folder, "rows.csv", ["a", "b"]).collect())
     assert got == [("1", "NA"), ("2", None), ("3", "has, comma")]
+
+
+def test_fields_of_a_million_characters(spark):
+    folder = work_dir(spark, "archives-long")
+    os.makedirs(folder)
+    # Made-up text, far longer than Python's reader takes by default.
+    with zipfile.ZipFile(os.path.join(folder, "long.zip"), "w") as archive:
+        archive.writestr("rows.csv", f'a\n"{"x" * 1_000_000}"\n')
+    assert len(read_zipped_csv(spark, folder, "rows.csv", ["a"]).first().a) == 1_000_000

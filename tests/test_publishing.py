@@ -1,6 +1,7 @@
 """Sinks: CSV round trip, full-replace publish and the date-partitioned store."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from talentscan.operators import views
@@ -83,6 +84,42 @@ def test_refresh_replaces_only_its_date_and_empty_run_clears_it(spark):
     assert counts == {"2026-06-08": 2}
 
 
+def _failing(spark, date=None):
+    rows = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("made to fail")).otherwise(F.col("id")).alias("player_id"))
+    return rows.withColumn("date", F.lit(date)) if date else rows
+
+
+def test_any_reader_sees_the_latest_report_under_one_name(spark):
+    dest, reader = work_dir(spark, "publish-view"), spark.newSession()
+    for rows in (5, 2):
+        sinks.publish(spark.range(rows).toDF("player_id"), dest, view="latest_test_report")
+        assert reader.table("latest_test_report").count() == rows
+    with pytest.raises(Exception, match="made to fail"):
+        sinks.publish(_failing(spark), dest, view="latest_test_report")
+    assert reader.table("latest_test_report").count() == 2
+    with pytest.raises(AnalysisException):  # no mix of versions for those who read the folder
+        reader.read.parquet(dest)
+
+
+def test_failed_refresh_leaves_its_date_readable(spark):
+    store, reader = work_dir(spark, "store-view"), spark.newSession()
+    view = "dated_test_reports"
+
+    def seen():
+        return {r.date: r["count"] for r in reader.table(view).groupBy("date").count().collect()}
+
+    day = spark.range(3).toDF("player_id")
+    sinks.refresh_partition(day.withColumn("date", F.lit("2026-06-01")).limit(0), store, "2026-06-01", view=view)
+    assert seen() == {}
+    for date in ("2026-06-01", "2026-06-08"):
+        sinks.refresh_partition(day.withColumn("date", F.lit(date)), store, date, view=view)
+    with pytest.raises(Exception, match="made to fail"):
+        sinks.refresh_partition(_failing(spark, "2026-06-01"), store, "2026-06-01", view=view)
+    assert seen() == {"2026-06-01": 3, "2026-06-08": 3}
+    sinks.refresh_partition(day.withColumn("date", F.lit("2026-06-08")).limit(0), store, "2026-06-08", view=view)
+    assert seen() == {"2026-06-01": 3} and reader.table(view).schema["date"].dataType.typeName() == "string"
+
+
 def test_report_has_unique_players_and_no_nulls(spark):
     df = scouting.report(spark, tables_dir("odd"))
     rows = df.collect()
