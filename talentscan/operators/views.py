@@ -298,9 +298,10 @@ def backfill_scores(
 ) -> DataFrame:
     """Scores at many run dates in one plan.
 
-    Attackers whose age can fall in range on some run date are exploded over
-    the run dates (a fixed parameter list), then joined once to the player
-    totals, which do not depend on the run date.
+    Attackers whose age can fall in range on some run date are joined once to
+    the totals of players with enough playing time, then exploded over the run
+    dates (a fixed parameter list). ``totals`` with an ``as_of`` column differ
+    from date to date and bring the dates themselves.
     """
     dates = F.array(*[S.as_date(d) for d in run_dates])
     # Only attackers who can be in the age range on some run date are multiplied by the dates.
@@ -309,12 +310,13 @@ def backfill_scores(
     candidates = profiles.filter(
         (F.col("position") == config.position) & F.col("date_of_birth").between(oldest, youngest)
     )
-    per_date = candidates.select("*", F.explode(dates).alias("as_of"))
-    aged = per_date.withColumn("age", S.age_at(F.col("date_of_birth"), F.col("as_of"))).filter(
-        (F.col("position") == config.position) & F.col("age").between(config.min_age, config.max_age)
-    )
     minutes_per_year = F.try_divide(F.col("total_minutes"), F.col("distinct_years"))
-    joined = aged.join(totals, "player_id").filter(minutes_per_year >= F.lit(float(config.min_minutes)))
+    per_date = candidates.join(totals.filter(minutes_per_year >= F.lit(float(config.min_minutes))), "player_id")
+    if "as_of" not in totals.columns:
+        per_date = per_date.select("*", F.explode(dates).alias("as_of"))
+    joined = per_date.withColumn("age", S.age_at(F.col("date_of_birth"), F.col("as_of"))).filter(
+        F.col("age").between(config.min_age, config.max_age)
+    )
     bonus = [
         S.euro_bonus(F.col("european_appearances"), config.euro_min_appearances).alias("euro_bonus"),
         S.ambi_bonus(F.col("foot")).alias("ambi_bonus"),

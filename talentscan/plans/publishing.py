@@ -13,6 +13,7 @@ from talentscan.operators.scoring import SCOUTING_REPORT_SQL, report_sql
 from talentscan.plans.scouting import RunDate, report
 from talentscan.session import work_dir
 from talentscan.sources import csv, sinks
+from talentscan.sources.tables import staged_csv
 
 
 def scouting_report(
@@ -54,6 +55,24 @@ def publish_report(
     return spark.table(view)
 
 
+def weekly_job_from_csv(
+    spark: SparkSession,
+    exports_dir: str,
+    as_of: RunDate = STANDARD_RUN_DATE,
+    output: str | None = None,
+    destination: str | None = None,
+    view: str = "scouting_report_from_csv",
+) -> DataFrame:
+    """The weekly job over headered CSV exports of players and appearances.
+
+    Writes the report as a CSV folder, then replaces the published report with
+    it. Returns the catalog view ``view`` as any Spark reader sees it afterwards.
+    """
+    report_rows = scouting_report(spark, staged_csv(spark, exports_dir), as_of, output)
+    sinks.publish(report_rows, destination or work_dir(spark, "published_report"), view=view)
+    return spark.table(view)
+
+
 def weekly_refresh(
     spark: SparkSession,
     tables_dir: str,

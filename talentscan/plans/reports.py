@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from talentscan.config import STANDARD_RUN_DATE
-from talentscan.operators import players, scoring, views
+from talentscan.operators import backtest, ingest, players, scoring, valuations, views
 from talentscan.operators.ingest import CURRENT_APPEARANCES_SQL, PLAYER_PROFILES_SQL
 from talentscan.operators.players import PLAYER_TOTALS_SQL
 from talentscan.plans.scouting import SCORING_COLUMNS, RunDate, load_current_appearances, load_profiles, scored
+from talentscan.sources.tables import read_table
 
 
 def top_gems(spark: SparkSession, tables_dir: str, as_of: RunDate = STANDARD_RUN_DATE, k: int = 5) -> DataFrame:
@@ -137,6 +139,17 @@ def report_backfill(
     return views.backfill_scores(load_profiles(spark, tables_dir), totals, dates)
 
 
+def score_backtest(
+    spark: SparkSession, tables_dir: str, run_dates: Sequence[dt.date] = tuple(dt.date(year, 7, 1) for year in range(2015, 2026))
+) -> DataFrame:
+    """How market values grew in the year after each season's end, by fifth of the score as it was known then."""
+    typed = ingest.typed_appearances(read_table(spark, tables_dir, "appearances"))
+    totals = players.with_rates(backtest.known_totals(typed, run_dates))
+    scores = views.backfill_scores(load_profiles(spark, tables_dir), totals, run_dates)
+    points = valuations.valuation_points(read_table(spark, tables_dir, "season_valuations"))
+    return backtest.growth_by_score(scores, points, run_dates)
+
+
 # Reference SQL (DuckDB).
 REPORT_DIFF_SQL = (
     "WITH a AS (" + scoring.gem_scores_sql("2026-06-01") + "), b AS (" + scoring.gem_scores_sql("2026-12-01") + ")"
