@@ -81,3 +81,8 @@ def train(rows: Sequence[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, pa
                 seen_offsets[k] += errors.mean() ** 2
                 offsets[k] -= 0.1 * errors.mean() / np.sqrt(seen_offsets[k])
     return weights, offsets
+
+
+def draw_limit(share: float) -> int:
+    """The largest 64-bit hash that still falls into ``share`` of all hashes, however small the share is."""
+    return -(2**63) + max(1, min(2**64, int(share * 2**64))) - 1

@@ -87,9 +87,11 @@ def fit(labelled: DataFrame, key: Column, text_column: str = "text", language_co
         return None
     languages = sorted(counts)
     each = MAX_LABELLED / len(languages)
-    shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, int(min(1.0, each / counts[lang]) * 1_000_000))])
-    sample = rows.filter(F.pmod("draw", F.lit(1_000_000)) < shares[F.col("lang")]).select("text", "lang")
+    shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, grams.draw_limit(each / counts[lang]))])
+    sample = rows.filter(F.col("draw") <= shares[F.col("lang")]).select("text", "lang")
     found = sorted(tuple(row) for row in sample.mapInArrow(_featured, "lang string, at binary, share binary").collect())
+    if not found:
+        raise RuntimeError("no text was drawn for training; is the key the same in most rows?")
     features = [(np.frombuffer(at, np.uint32), np.frombuffer(share, np.float32)) for _, at, share in found]
     code = codewords(len(languages))
     targets = (code[[languages.index(lang) for lang, _, _ in found]] + 1) / 2

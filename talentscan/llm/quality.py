@@ -117,17 +117,17 @@ def fit(documents: DataFrame, key: Column, text_column: str = "text") -> tuple[n
     All texts vote and count for the accuracies of the heuristics. The scorer
     is trained on about MAX_TRAINING texts, drawn by the hash of ``key``.
     """
-    texts = documents.select(F.col(text_column).alias("text"), F.pmod(F.xxhash64(key), F.lit(1_000_000)).alias("draw"))
+    texts = documents.select(F.col(text_column).alias("text"), F.xxhash64(key).alias("draw"))
     texts = texts.filter("text is not null")
     patterns = texts.select("text").mapInArrow(_voted, "votes array<int>").groupBy("votes").count().collect()
     if not patterns:
         return None
     counts = np.array([row["count"] for row in patterns], float)
     model = estimated_accuracies(np.array([row.votes for row in patterns]), counts)
-    sample = texts.filter(F.col("draw") < int(min(1.0, MAX_TRAINING / counts.sum()) * 1_000_000)).select("text")
+    sample = texts.filter(F.col("draw") <= grams.draw_limit(MAX_TRAINING / counts.sum())).select("text")
     rows = sorted(tuple(row) for row in sample.mapInArrow(_featured, "votes array<int>, at binary, share binary").collect())
     if not rows:
-        return None
+        raise RuntimeError("no text was drawn for training; is the key the same in most rows?")
     features = [(np.frombuffer(at, np.uint32), np.frombuffer(share, np.float32)) for _, at, share in rows]
     return grams.train(features, model.posterior(np.array([row[0] for row in rows]))[:, None])
 
