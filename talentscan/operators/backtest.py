@@ -10,12 +10,13 @@ player: the appearances are read once, and not multiplied by the dates.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentscan.config import DEFAULT, ScoringConfig
+from talentscan.config import DEFAULT, FEATURES, ScoringConfig
 from talentscan.functions import scoring as S
 from talentscan.operators import ranking
 
@@ -26,20 +27,31 @@ def _dates(run_dates: Sequence[dt.date]) -> Column:
     return F.array(*[S.as_date(day) for day in sorted(set(run_dates))])
 
 
-def known_totals(typed: DataFrame, run_dates: Sequence[dt.date], config: ScoringConfig = DEFAULT) -> DataFrame:
-    """``players.player_totals`` at every run date (``as_of``), from the rows scraped before that day began.
+def scraped_before(day: Column) -> Column:
+    """Whether a row was known when the day began."""
+    return F.col("scraped_at") < day.cast("timestamp")
 
-    Takes typed appearances with all their versions.
+
+def known_totals(
+    typed: DataFrame,
+    run_dates: Sequence[dt.date],
+    config: ScoringConfig = DEFAULT,
+    seen: Callable[[Column], Column] = scraped_before,
+) -> DataFrame:
+    """``players.player_totals`` at every run date (``as_of``), from the latest versions among the rows seen on that day.
+
+    Takes typed appearances with all their versions. ``seen`` tells whether a
+    row counts on a given day; once it does, it must count on all later days.
     """
     dates = _dates(run_dates)
     known = typed.select(
         "appearance_id", "player_id", F.year("date").alias("year"), F.col("competition_id").isin(*config.european_codes).alias("european"),
-        *_COUNTERS, "scraped_at", F.get(F.filter(dates, lambda day: F.col("scraped_at") < day.cast("timestamp")), F.lit(0)).alias("as_of"),
+        *_COUNTERS, "scraped_at", F.get(F.filter(dates, seen), F.lit(0)).alias("as_of"),
     ).filter("as_of is not null")
     facts = ["player_id", "year", "european", *_COUNTERS]
     latest = known.groupBy("appearance_id", "as_of").agg(F.max(F.struct("scraped_at", *facts)).alias("row"))
     versions = Window.partitionBy("appearance_id").orderBy("as_of")  # at most one row for each run date
-    latest = latest.withColumn("replaced", F.lead("as_of").over(versions))
+    latest = latest.withColumn("row", F.max("row").over(versions)).withColumn("replaced", F.lead("as_of").over(versions))
     both = F.array(F.struct("as_of", F.lit(1).alias("sign")), F.struct(F.col("replaced").alias("as_of"), F.lit(-1).alias("sign")))
     changes = latest.select("row.*", F.explode(both).alias("change")).select(*facts, "change.*").filter("as_of is not null")
 
@@ -82,13 +94,12 @@ def values_in_force(points: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     return held.select("player_id", "day", "last.*")
 
 
-def growth_by_score(scores: DataFrame, points: DataFrame, run_dates: Sequence[dt.date], days: int = 365) -> DataFrame:
-    """Mean growth of the market value after each run date, by fifth of the score.
+def with_growth(scores: DataFrame, points: DataFrame, run_dates: Sequence[dt.date], days: int = 365) -> DataFrame:
+    """The scored players whose market value is known before and after, with its ``growth``.
 
     ``scores`` holds ``as_of``, ``player_id`` and ``gem_score``. Growth is the
     logarithm of the value ``days`` later over the value on the run date; only
-    players with a new valuation in between count. Fifth 5 has the highest
-    scores; equal scores share a fifth, so a fifth may be missing.
+    players with a new valuation in between count.
     """
     after = [day + dt.timedelta(days=days) for day in run_dates]
     values = values_in_force(points, [*run_dates, *after]).filter("market_value_in_eur > 0")
@@ -97,9 +108,53 @@ def growth_by_score(scores: DataFrame, points: DataFrame, run_dates: Sequence[dt
         "player_id", F.date_sub("day", days).alias("as_of"), F.col("valuation_date").alias("after_date"), F.col("market_value_in_eur").alias("value_after")
     )
     grown = scores.filter("gem_score is not null").join(before, ["player_id", "as_of"]).join(later, ["player_id", "as_of"])
-    grown = grown.filter("after_date > as_of").withColumn("growth", F.log(F.col("value_after") / F.col("value_before")))
+    return grown.filter("after_date > as_of").withColumn("growth", F.log(F.col("value_after") / F.col("value_before")))
+
+
+def growth_by_score(grown: DataFrame) -> DataFrame:
+    """Mean growth after each run date, by fifth of the score.
+
+    Fifth 5 has the highest scores; equal scores share a fifth, so a fifth may be missing.
+    """
     ranked = ranking.lower_within(grown, ["as_of"], "gem_score", "player_id")
     fifth = (1 + F.floor(5 * F.col("lower") / F.col("size"))).cast("int")
     return ranked.groupBy("as_of", fifth.alias("score_fifth")).agg(
         F.count(F.lit(1)).alias("players"), F.avg("gem_score").alias("mean_score"), F.avg("growth").alias("mean_growth")
     )
+
+
+def weights_from_growth(grown: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """What each scoring feature is worth in later growth, beside its weight in the score.
+
+    A linear regression over all run dates, in which a feature's weight times its
+    deviation is held small. It needs only the covariances of the features, so
+    one aggregation serves it. A feature that never varies gets 0; without players there are no rows.
+    """
+    columns = [*FEATURES, "growth"]
+    places = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    found = grown.agg(F.count(F.lit(1)), *[F.covar_pop(columns[i], columns[j]) for i, j in places]).first()
+    rows = []
+    if found[0]:
+        shared = np.zeros((len(columns), len(columns)))
+        for (i, j), value in zip(places, found[1:]):
+            shared[i, j] = shared[j, i] = value
+        deviation = np.sqrt(np.diag(shared)[:-1])
+        varied = np.flatnonzero(deviation > 0)
+        scale = deviation[varied]
+        alike = shared[np.ix_(varied, varied)] / np.outer(scale, scale)
+        worth = np.zeros(len(FEATURES))
+        worth[varied] = np.linalg.solve(alike + np.eye(len(varied)) / found[0], shared[varied, -1] / scale) / scale
+        in_score = dict(config.weights.items())
+        rows = [(feature, float(weight), float(in_score[feature])) for feature, weight in zip(FEATURES, worth)]
+    return grown.sparkSession.createDataFrame(rows, "feature string, growth_weight double, score_weight double")
+
+
+def restatements(then: DataFrame, now: DataFrame) -> DataFrame:
+    """Players whose eligibility or score on a run date differs between two sets of scores, and how."""
+    keys = ["as_of", "player_id"]
+    then = then.select(*keys, F.col("gem_score").alias("score_then"), F.lit(True).alias("was"))
+    now = now.select(*keys, F.col("gem_score").alias("score_now"), F.lit(True).alias("is"))
+    a, b = F.col("score_then"), F.col("score_now")
+    moved = (F.abs(a - b) > 1e-9) | (a.isNull() != b.isNull())
+    status = F.when(F.col("was").isNull(), "added").when(F.col("is").isNull(), "removed").when(moved, "changed")
+    return then.join(now, keys, "full").select(*keys, status.alias("status"), "score_then", "score_now").filter("status is not null")

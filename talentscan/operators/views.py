@@ -303,6 +303,16 @@ def backfill_scores(
     dates (a fixed parameter list). ``totals`` with an ``as_of`` column differ
     from date to date and bring the dates themselves.
     """
+    return backfill_features(profiles, totals, run_dates, config).select("as_of", "player_id", "age", "gem_score")
+
+
+def backfill_features(
+    profiles: DataFrame,
+    totals: DataFrame,
+    run_dates: Sequence[dt.date],
+    config: ScoringConfig = DEFAULT,
+) -> DataFrame:
+    """``backfill_scores`` with the eight features behind each score."""
     dates = F.array(*[S.as_date(d) for d in run_dates])
     # Only attackers who can be in the age range on some run date are multiplied by the dates.
     oldest = F.date_sub(S.as_date(min(run_dates)), int((config.max_age + 1) * 365.25) + 2)
@@ -328,7 +338,7 @@ def backfill_scores(
         ),
     ]
     featured = joined.select("as_of", "player_id", "age", *[F.col(f) for f in FEATURES[:4]], *bonus)
-    return featured.select("as_of", "player_id", "age", S.weighted_score(config.weights).alias("gem_score"))
+    return featured.withColumn("gem_score", S.weighted_score(config.weights))
 
 
 # Reference SQL (DuckDB) for the views, over the scoring chain's expressions.

@@ -6,6 +6,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from talentscan.config import STANDARD_RUN_DATE
 from talentscan.operators import backtest, ingest, players, scoring, valuations, views
@@ -139,15 +140,45 @@ def report_backfill(
     return views.backfill_scores(load_profiles(spark, tables_dir), totals, dates)
 
 
-def score_backtest(
-    spark: SparkSession, tables_dir: str, run_dates: Sequence[dt.date] = tuple(dt.date(year, 7, 1) for year in range(2015, 2026))
-) -> DataFrame:
-    """How market values grew in the year after each season's end, by fifth of the score as it was known then."""
+SEASON_ENDS = tuple(dt.date(year, 7, 1) for year in range(2015, 2026))
+
+
+def _grown_players(spark: SparkSession, tables_dir: str, run_dates: Sequence[dt.date]) -> DataFrame:
+    """Scores and features as they were known on each run date, with the growth of the market value afterwards."""
     typed = ingest.typed_appearances(read_table(spark, tables_dir, "appearances"))
     totals = players.with_rates(backtest.known_totals(typed, run_dates))
-    scores = views.backfill_scores(load_profiles(spark, tables_dir), totals, run_dates)
+    scores = views.backfill_features(load_profiles(spark, tables_dir), totals, run_dates)
     points = valuations.valuation_points(read_table(spark, tables_dir, "season_valuations"))
-    return backtest.growth_by_score(scores, points, run_dates)
+    return backtest.with_growth(scores, points, run_dates)
+
+
+def score_backtest(spark: SparkSession, tables_dir: str, run_dates: Sequence[dt.date] = SEASON_ENDS) -> DataFrame:
+    """How market values grew in the year after each season's end, by fifth of the score as it was known then."""
+    return backtest.growth_by_score(_grown_players(spark, tables_dir, run_dates))
+
+
+def weights_from_growth(spark: SparkSession, tables_dir: str, run_dates: Sequence[dt.date] = SEASON_ENDS) -> DataFrame:
+    """What each scoring feature was worth in later growth of the market value, beside its weight in the score."""
+    return backtest.weights_from_growth(_grown_players(spark, tables_dir, run_dates))
+
+
+def report_restatements(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = dt.date(2026, 1, 5),
+    last: dt.date = dt.date(2026, 12, 28),
+) -> DataFrame:
+    """How rows that were scraped late, or corrected, have changed each weekly report since its run date."""
+    dates, profiles = views.weekly_run_dates(first, last), load_profiles(spark, tables_dir)
+    typed = ingest.typed_appearances(read_table(spark, tables_dir, "appearances"))
+
+    def scores(seen) -> DataFrame:
+        return views.backfill_scores(profiles, players.with_rates(backtest.known_totals(typed, dates, seen=seen)), dates)
+
+    def played(day):
+        return F.col("date") < day
+
+    return backtest.restatements(scores(lambda day: played(day) & backtest.scraped_before(day)), scores(played))
 
 
 # Reference SQL (DuckDB).
