@@ -40,6 +40,8 @@ CLEAR_FROM = 50
 
 
 def _folded_character(code: int) -> str:
+    if unicodedata.category(chr(code)) in ("Mn", "Me", "Cf"):
+        return ""  # separate accents and invisible characters belong to the word around them
     plain = "".join(c for c in unicodedata.normalize("NFKD", chr(code)) if not unicodedata.combining(c)).lower()
     return "".join(SUBSTITUTES.get(c, c) for c in (HOMOGLYPHS.get(c, c) for c in plain)) or " "
 
