@@ -14,11 +14,14 @@ from talentscan.session import checkpoint_root
 #: Sketches of 2**10 registers err by about 3 percent; estimates within three errors are counted exactly.
 SKETCH_BITS = 10
 NEAR = 0.1
+#: Stripped from both ends of a line; carriage returns are left over from other systems' line ends.
+WHITE_SPACE = " \t\r\x0b\x0c\u00a0\u3000"
 
 
 def line_hashes(text: Column) -> Column:
-    """The hash of each line of a text without the blanks around it; null for a blank line."""
-    return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    """The hash of each line of a text without the white space around it; null for a blank line."""
+    bare = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    return F.transform(bare, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
 def widespread_lines(documents: DataFrame, site: str, min_sites: int, text_column: str = "text") -> DataFrame:
