@@ -22,8 +22,8 @@ _TO_WORDS = bytes(
     c if c in b"0123456789abcdefghijklmnopqrstuvwxyz" or c > 127 else 32 for c in bytes(range(256)).lower()
 )
 BLOCK = 3
-#: The test strings live in every task, so the benchmark table must stay below this size.
-MAX_BENCHMARK_BYTES = 256_000_000
+#: The test strings live in every task, where a megabyte of text takes about 115 megabytes of memory.
+MAX_BENCHMARK_BYTES = 8_000_000
 
 
 def words(text: bytes | None) -> list[bytes]:
