@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from talentscan.llm import language, mixing, quality, sharding, toxicity
+from talentscan.llm import grams, language, mixing, quality, sharding, toxicity
 from talentscan.llm.decontamination import benchmark_hits, hit_words
 from talentscan.llm.line_spread import without_boilerplate
 from talentscan.llm.near_duplicates import _compared, near_duplicates
@@ -179,3 +179,26 @@ def test_empty_tables(spark):
     assert language.identified(empty, language.fit(empty.withColumn("lang", F.lit("en")), F.col("doc_id"))).count() == 0
     assert quality.scored(empty, quality.fit(empty, F.col("doc_id"))).count() == 0
     assert mixing.draw(empty, F.array("source"), F.length("text"), [F.col("doc_id")], lambda _: {}).count() == 0
+
+
+def test_training_texts_are_drawn_at_any_size(spark, monkeypatch):
+    assert grams.draw_limit(1.0) == 2**63 - 1 and grams.draw_limit(5.0) == 2**63 - 1
+    drawn = spark.range(20_000_000).filter(F.xxhash64("id") <= grams.draw_limit(5e-7)).count()
+    assert 1 <= drawn <= 40
+    texts = _documents(spark, ["aba bab.", "xyx yyx."]).withColumn("lang", F.lit("en"))
+    monkeypatch.setattr(language, "MAX_LABELLED", 1e-12)
+    monkeypatch.setattr(quality, "MAX_TRAINING", 1e-12)
+    for fit in (language.fit, quality.fit):
+        with pytest.raises(RuntimeError, match="no text was drawn"):
+            fit(texts, F.col("doc_id"))
+
+
+def test_accents_and_invisible_characters_hide_no_word():
+    assert toxicity.fold("mo\u0301ro\u200bn m\u00f3r\u00adon") == "moron moron"
+
+
+def test_lines_with_other_white_space_around_them_are_equal(spark):
+    # Made-up boilerplate on six sites, with different line ends.
+    texts = [f"own {i}\n{before}All rights reserved{after}" for i, (before, after) in enumerate([("", ""), ("", "\r"), ("\t", ""), (" ", "\r"), ("", " \t"), ("", "")])]
+    found = without_boilerplate(_documents(spark, texts, sources=tuple("abcdef")), min_sites=5)
+    assert [r.text.strip() for r in found.orderBy("doc_id").collect()] == [f"own {i}" for i in range(6)]
