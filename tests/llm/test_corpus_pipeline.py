@@ -21,7 +21,7 @@ def test_rows_that_share_an_id_are_told_apart(spark):
     # Made-up texts; ids 2 and 3 are repeated, with another and with the same text.
     story, other, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
     rows = [(1, story), (2, story), (2, other), (3, third), (3, third), (None, other + " more"), (None, None), (None, None), (5, ""), (5, "")]
-    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, row string")
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, row_key string")
     left = corpus_pipeline.without_near_duplicates(spark, docs, "")
     assert left.columns == docs.columns
     texts = sorted((r.text or "")[:2] for r in left.collect())
