@@ -36,16 +36,16 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
     Rows are told apart by id and text together, so rows that share only an id
     are documents of their own. Rows equal in both are copies, of which one stays.
     """
-    folder, keyed = work_dir(spark, "near_duplicates"), docs.select(F.xxhash64("doc_id", "text").alias("row_key"), *[docs[c] for c in docs.columns])
-    groups = near_duplicates(docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text"), id_column="row_key")
+    folder, given, key = work_dir(spark, "near_duplicates"), _set_apart(docs), F.xxhash64("doc_id", "text").alias("row_key")
+    keyed, groups = given.select("*", key), near_duplicates(given.select(key, "text"), id_column="row_key")
     # Written, so that Spark knows their size before it joins the texts with them.
     groups.filter("id <> component_id").select(F.col("id").alias("row_key")).write.parquet(f"{folder}/others")
     keyed.filter("text <> ''").groupBy("row_key").count().filter("count > 1").select("row_key").write.parquet(f"{folder}/repeated")
     others, repeated = (spark.read.parquet(f"{folder}/{name}") for name in ("others", "repeated"))
     left = keyed.join(others, "row_key", "left_anti")
     if not repeated.isEmpty():
-        left = left.join(repeated, "row_key", "left_anti").union(left.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
-    return left.drop("row_key")
+        left = left.join(repeated, "row_key", "left_anti").unionByName(left.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return left.select(given.columns).toDF(*docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
