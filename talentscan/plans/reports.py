@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from talentscan.config import STANDARD_RUN_DATE
 from talentscan.operators import backtest, ingest, players, scoring, valuations, views
+from talentscan.operators import summaries as summary
 from talentscan.operators.ingest import CURRENT_APPEARANCES_SQL, PLAYER_PROFILES_SQL
 from talentscan.operators.players import PLAYER_TOTALS_SQL
 from talentscan.plans.scouting import SCORING_COLUMNS, RunDate, load_current_appearances, load_profiles, scored
+from talentscan.session import checkpoint_root, work_dir
 from talentscan.sources.tables import read_table
 
 
@@ -181,6 +183,21 @@ def report_restatements(
     return backtest.restatements(scores(lambda day: played(day) & backtest.scraped_before(day)), scores(played))
 
 
+def score_quantiles_over_spans(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = dt.date(2026, 1, 5),
+    last: dt.date = dt.date(2026, 12, 28),
+    store: str | None = None,
+) -> DataFrame:
+    """Typical scores over every span of weekly reports, answered from one stored summary per report."""
+    path, dates = store or work_dir(spark, "score_summaries"), views.weekly_run_dates(first, last)
+    checkpoint_root(spark)
+    summaries = summary.score_summaries(report_backfill(spark, tables_dir, first, last)).checkpoint()
+    summary.store_summaries(summaries, path, dates)
+    return summary.quantiles_over_spans(spark, path, dates)
+
+
 # Reference SQL (DuckDB).
 REPORT_DIFF_SQL = (
     "WITH a AS (" + scoring.gem_scores_sql("2026-06-01") + "), b AS (" + scoring.gem_scores_sql("2026-12-01") + ")"
