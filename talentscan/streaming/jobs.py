@@ -37,7 +37,8 @@ def file_stream(spark: SparkSession, landing: str, schema: StructType | None = N
     )
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run_query(writer, available_now: bool) -> StreamingQuery:
+    """Starts a stream; with ``available_now`` it ends once all landed rows are processed."""
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
@@ -52,7 +53,7 @@ def ingest_appearances(
     writer = typed.writeStream.format("parquet").option("checkpointLocation", progress_dir(table)).outputMode(
         "append"
     )
-    return _run(writer.option("path", table), available_now)
+    return run_query(writer.option("path", table), available_now)
 
 
 def dedup_events(
@@ -72,7 +73,7 @@ def dedup_events(
     writer = firsts.writeStream.format("parquet").option("checkpointLocation", progress_dir(table)).outputMode(
         "append"
     )
-    return _run(writer.option("path", table), available_now)
+    return run_query(writer.option("path", table), available_now)
 
 
 def scrape_volume(
@@ -99,7 +100,7 @@ def scrape_volume(
         .option("checkpointLocation", progress_dir(table))
         .foreachBatch(replace)
     )
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def goals_by_game_week(
@@ -135,7 +136,7 @@ def goals_by_game_week(
     writer = result.writeStream.format("parquet").option("checkpointLocation", progress_dir(table)).outputMode(
         "append"
     )
-    return _run(writer.option("path", table), available_now)
+    return run_query(writer.option("path", table), available_now)
 
 
 def maintain_totals(
@@ -167,7 +168,7 @@ def maintain_totals(
             after_batch(spark)
 
     writer = typed.writeStream.option("checkpointLocation", progress_dir(partials_path)).foreachBatch(each_batch)
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def read_partials(spark: SparkSession, partials_path: str) -> DataFrame:
