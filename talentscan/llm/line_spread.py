@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentscan.session import checkpoint_root
+from talentscan.session import checkpoint_root, work_dir
 
 #: Sketches of 2**10 registers err by about 3 percent; estimates within three errors are counted exactly.
 SKETCH_BITS = 10
@@ -24,6 +24,13 @@ def line_hashes(text: Column) -> Column:
     return F.transform(bare, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
+def _written(lines: DataFrame) -> DataFrame:
+    """The lines as a stored table, whose size Spark knows: few are sent to all tasks, so no common line gathers in one."""
+    path = work_dir(lines.sparkSession, "lines")
+    lines.write.parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
 def widespread_lines(documents: DataFrame, site: str, min_sites: int, text_column: str = "text") -> DataFrame:
     """The hashes (column ``line``) of the lines that occur on at least ``min_sites`` distinct sites.
 
@@ -35,9 +42,10 @@ def widespread_lines(documents: DataFrame, site: str, min_sites: int, text_colum
     lines = documents.select(
         F.explode(F.array_distinct(line_hashes(F.col(text_column)))).alias("line"), F.xxhash64(site).alias("site")
     ).filter("line is not null")
-    shared = lines.groupBy("line").agg(F.min("site").alias("a"), F.max("site").alias("b")).filter("a <> b").select("line")
     if min_sites < 2:
         return lines.select("line").distinct()
+    shared = lines.groupBy("line").agg(F.min("site").alias("a"), F.max("site").alias("b")).filter("a <> b").select("line")
+    shared = _written(shared)
     checkpoint_root(documents.sparkSession)
     spread = lines.join(shared, "line", "left_semi").groupBy("line")
     spread = spread.agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites")).checkpoint()
@@ -56,8 +64,7 @@ def without_boilerplate(
     boilerplate becomes empty, and a null text stays null. Rows that share an id
     lose the same lines.
     """
-    checkpoint_root(documents.sparkSession)
-    widespread = widespread_lines(documents, site, min_sites, text_column).checkpoint()
+    widespread = _written(widespread_lines(documents, site, min_sites, text_column))
     # Rows without an id are told apart by their text. Rows that meet by chance do no harm: only widespread lines are cut.
     key = F.when(F.col(id_column).isNull(), F.xxhash64(text_column)).otherwise(F.xxhash64(id_column)).alias("id_")
     carried = documents.select(key, F.explode(F.array_distinct(line_hashes(F.col(text_column)))).alias("line"))
