@@ -50,7 +50,7 @@ def widespread_lines(documents: DataFrame, site: str, min_sites: int, text_colum
     spread = lines.join(shared, "line", "left_semi").groupBy("line")
     spread = spread.agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites")).checkpoint()
     low, high = min_sites * (1 - NEAR) - 1, min_sites * (1 + NEAR) + 1
-    near = spread.filter(F.col("sites").between(low, high)).select("line")
+    near = _written(spread.filter(F.col("sites").between(low, high)).select("line"))
     counted = lines.join(near, "line", "left_semi").distinct().groupBy("line").count()
     return spread.filter(F.col("sites") > high).select("line").union(counted.filter(F.col("count") >= min_sites).select("line"))
 
