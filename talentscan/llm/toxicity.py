@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from talentscan.llm.grams import draw_limit
 from talentscan.session import checkpoint_root
 
 #: Cyrillic and Greek letters that look like Latin ones.
@@ -209,8 +210,7 @@ def fit(
     """
     checkpoint_root(documents.sparkSession)
     labels = labels.filter(F.col(label_column).isin(0, 1)).select(id_column, F.col(label_column).cast("int").alias("label"))
-    share = min(1.0, MAX_LABELLED / max(1, labels.count()))
-    labels = labels.filter(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000))
+    labels = labels.filter(F.xxhash64(id_column) <= draw_limit(MAX_LABELLED / max(1, labels.count())))
     # About MAX_LABELLED rows of two numbers: small enough for every task.
     sample = documents.select(id_column, F.col(text_column).alias("text")).join(F.broadcast(labels), id_column)
     sample = sample.filter("text is not null").select("text", "label").checkpoint()
