@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentscan.llm.running import with_running_totals
+from talentscan.session import checkpoint_root
 
 #: Patterns of source membership that are routed on the driver; they are few, however many documents there are.
 MAX_PATTERNS = 20_000
@@ -119,7 +120,8 @@ def draw(
         F.coalesce(size.cast("long"), F.lit(0)).alias("words_"),
         F.xxhash64(F.lit(seed), *key).alias("draw_"),
     )
-    narrow = marked.select("pattern_", "words_", "draw_")
+    checkpoint_root(documents.sparkSession)
+    narrow = marked.select("pattern_", "words_", "draw_").checkpoint()  # so that words are counted once
     totals = narrow.groupBy("pattern_").agg(F.sum("words_").alias("total_"), F.avg("words_").alias("mean_"))
     found = totals.limit(MAX_PATTERNS + 1).collect()
     if len(found) > MAX_PATTERNS:

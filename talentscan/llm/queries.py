@@ -13,6 +13,7 @@ from talentscan.llm.line_spread import without_boilerplate
 from talentscan.llm.near_duplicates import near_duplicates
 from talentscan.llm.nearest import nearest_neighbours
 from talentscan.llm.page_text import main_texts
+from talentscan.session import checkpoint_root
 from talentscan.sources.tables import read_table
 
 SHARDS = 24
@@ -85,7 +86,8 @@ def mix_documents(documents: DataFrame, size: Column) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of every document, beside its source's size and target."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "source", text_words().alias("size"))
+    checkpoint_root(spark)
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "source", text_words().alias("size")).checkpoint()
     sizes = {(row.source,): row.total for row in documents.groupBy("source").agg(F.sum("size").alias("total")).collect()}
     targets = mix_quotas(sizes)
     targets = spark.createDataFrame(
