@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from talentscan.session import checkpoint_root
 
+#: Hosts with at least this share of all pages, a thousand at most, are judged without moving their pages.
+LARGE_HOST = 0.001
 #: Share of rank that follows links; the rest returns to the seeds.
 DAMPING = 0.85
 #: Rounds of propagation; what is still under way after them is below 4 percent.
@@ -108,6 +110,19 @@ def propagated(links: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
+def _with_ranks(pages: DataFrame, hosts: DataFrame, ranks: DataFrame, id_column: str) -> DataFrame:
+    """Adds its host's ranks to every page. Those of large hosts go to all tasks, so no task gets all pages of one."""
+    kinds = ("trust", "distrust", "exposure")
+    least = hosts.agg((F.sum("pages") * LARGE_HOST).alias("least")).first().least or 0.0
+    large = hosts.filter(F.col("pages") >= least).select("host").join(ranks, "host", "left")
+    large = large.select("host", F.lit(True).alias("large"), *[F.col(kind).alias(f"large_{kind}") for kind in kinds])
+    rows = pages.join(F.broadcast(large), "host", "left")  # at most 1 / LARGE_HOST hosts
+    # Pages of large hosts are dealt out by their id; they match nothing in the join by host.
+    rows = rows.withColumn("part", F.when(F.col("large"), F.xxhash64(id_column, "path").bitwiseOR(F.lit(1))).otherwise(0))
+    rows = rows.join(ranks.withColumn("part", F.lit(0).cast("long")), ["host", "part"], "left")
+    return rows.withColumns({kind: F.coalesce(kind, f"large_{kind}") for kind in kinds})
+
+
 def judged(pages: DataFrame, rules: Mapping[str, str], id_column: str = "page_id", url_column: str = "url") -> DataFrame:
     """The verdict on every page: its id, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
 
@@ -125,13 +140,16 @@ def judged(pages: DataFrame, rules: Mapping[str, str], id_column: str = "page_id
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     ruled = pages.withColumn("rule", rule).withColumn("ruled", verdicts[F.col("rule")])
-    seeds = ruled.groupBy("host").agg(
+    hosts = ruled.groupBy("host").agg(
+        F.count(F.lit(1)).alias("pages"),
         *[(F.count_if(F.col("ruled") == ruling) / F.count(F.lit(1))).alias(kind) for ruling, kind in (("allow", "trust"), ("block", "distrust"))]
     )
-    ranks = propagated(host_links(pages), seeds)
+    checkpoint_root(pages.sparkSession)
+    hosts = hosts.checkpoint()
+    ranks = propagated(host_links(pages), hosts.drop("pages")).checkpoint()
     trusted = F.col("trust") >= TRUST_FROM * (F.col("trust") + F.col("distrust"))
     trusted = F.coalesce(trusted | (F.col("exposure") < EXPOSED_FROM), F.lit(True))
-    return ruled.drop(*html).join(ranks, "host", "left").select(
+    return _with_ranks(ruled.drop(*html), hosts, ranks, id_column).select(
         id_column, "host", "path", "rule",
         F.coalesce("ruled", F.when(trusted, "allow").otherwise("block")).alias("verdict"), "trust", "distrust",
     )
