@@ -2,7 +2,9 @@
 
 import numpy as np
 
-from talentscan.llm import host_trust
+import pytest
+
+from talentscan.llm import host_trust, nearest
 from talentscan.llm.nearest import nearest_neighbours
 
 
@@ -23,6 +25,40 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert set(got) == set(range(0, 1500, 50))
 
 
+@pytest.mark.parametrize("spread", [0.05, 3.0])
+def test_groups_around_pivots_lose_no_neighbour(spark, monkeypatch, spread):
+    monkeypatch.setattr(nearest, "SHARD_ROWS", 100)
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 16)
+    visited = spark.sparkContext.accumulator(0)
+    search = nearest._searched
+
+    def counted(*given):
+        run = search(*given)
+
+        def counting(vectors, queries):
+            visited.add(vectors.num_rows * queries.num_rows)
+            return run(vectors, queries)
+
+        return counting
+
+    monkeypatch.setattr(nearest, "_searched", counted)
+    draw = np.random.default_rng(6)
+    vectors = np.repeat(draw.normal(size=(20, 5)) * 3, 100, axis=0) + draw.normal(size=(2000, 5)) * spread
+    vectors[500:1100] = vectors[3]  # a group of copies larger than a shard
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(9000 + i, [float(i + 1), 1.0]) for i in range(5)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest_neighbours(df, df.filter("vec_id % 20 = 0"), 10).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for query in range(0, 2000, 20):
+        scores = (vectors * vectors[query]).sum(axis=1)
+        scores[query] = -np.inf
+        assert got[query] == np.lexsort((np.arange(2000), -scores))[:10].tolist()
+    assert got[9000] == [9004, 9003, 9002, 9001]
+    if spread < 1:  # tight groups: most are never looked at
+        assert visited.value < 0.7 * 2000 * 100
+
+
 def test_repeated_vectors_take_one_place(spark):
     vectors = np.random.default_rng(5).normal(size=(300, 4))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
