@@ -33,42 +33,20 @@ def season_player_stats(current: DataFrame) -> DataFrame:
 def rolling_form(current: DataFrame, games: int = 5) -> DataFrame:
     """Goals per 90 over each dated game and the player's previous ``games - 1`` games.
 
-    The window runs per (player, calendar year), so a player with an outsized
-    share of rows is spread over many tasks. The first games of a year need
-    the player's last games before that year: each year's last ``games - 1``
-    games are carried into every later year of the player,
-    the latest of them kept as context rows, and dropped after the window.
+    All games of a player, at most some hundreds in a career, are sorted together
+    once, so a task holds no more than one copy of its games.
     """
-    lag = games - 1
-    dated = current.filter(F.col("date").isNotNull()).select(
-        "appearance_id", "player_id", "date", "minutes_played", "goals", F.year("date").alias("_year")
-    )
-    latest_first = [F.col("date").desc(), F.col("appearance_id").desc()]
-    # Both groupings below are bounded: a player's games in one year, and at
-    # most ``lag`` rows from each earlier year.
-    in_year = Window.partitionBy("player_id", "_year").orderBy(*latest_first)
-    tails = dated.withColumn("_t", F.row_number().over(in_year)).filter(F.col("_t") <= lag)
-    years = dated.select("player_id", F.col("_year").alias("_block")).distinct()
-    carried = tails.join(years, "player_id").filter(F.col("_year") < F.col("_block"))
-    before_block = Window.partitionBy("player_id", "_block").orderBy(*latest_first)
-    context = carried.withColumn("_c", F.row_number().over(before_block)).filter(F.col("_c") <= lag).select(
-        "appearance_id", "player_id", "date", "minutes_played", "goals", "_block", F.lit(True).alias("_context")
-    )
-    own = dated.select(
-        "appearance_id", "player_id", "date", "minutes_played", "goals", F.col("_year").alias("_block"),
-        F.lit(False).alias("_context"),
-    )
-    frame = Window.partitionBy("player_id", "_block").orderBy("date", "appearance_id").rowsBetween(-lag, 0)
-    windowed = own.unionByName(context).select(
+    dated = current.filter(F.col("date").isNotNull())
+    frame = Window.partitionBy("player_id").orderBy("date", "appearance_id").rowsBetween(1 - games, 0)
+    windowed = dated.select(
         "appearance_id",
         "player_id",
         "date",
-        "_context",
         F.count(F.lit(1)).over(frame).cast("int").alias("window_games"),
         F.coalesce(F.sum("minutes_played").over(frame), F.lit(0)).alias("window_minutes"),
         F.coalesce(F.sum("goals").over(frame), F.lit(0)).alias("window_goals"),
     )
-    return windowed.filter(~F.col("_context")).select(
+    return windowed.select(
         "appearance_id",
         "player_id",
         "date",

@@ -39,3 +39,9 @@ def test_rolling_form_reaches_back_across_sparse_years(spark):
             assert r.window_games == len(window)
             assert r.window_minutes == minutes and r.window_goals == goals
             assert r.form_p90 == (None if minutes == 0 else goals / minutes * 90)
+
+
+def test_rolling_form_sorts_the_games_once(spark):
+    games = spark.createDataFrame([], "appearance_id string, player_id long, date date, minutes_played int, goals int")
+    plan = rolling_form(games)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1 and "Join" not in plan
