@@ -68,11 +68,13 @@ def read_whole(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 def replace_parts(df: DataFrame, path: str, column: str, parts: Iterable[int | str]) -> None:
     """Replaces the given parts, of which ``df`` holds rows of each, and leaves the others alone.
 
-    A ``df`` without any row empties the parts.
+    A ``df`` without any row empties the parts. Rows are gathered by part before they are
+    written, so that a part has few files; large parts are still written by several tasks.
     """
     number, folder = new_folder(df.sparkSession, path)
     written = Observation()
-    df.observe(written, F.count(F.lit(1)).alias("rows")).write.partitionBy(column).parquet(f"{path}/{folder}")
+    gathered = df.observe(written, F.count(F.lit(1)).alias("rows")).hint("rebalance", F.col(column))
+    gathered.write.partitionBy(column).parquet(f"{path}/{folder}")
     switch(df.sparkSession, path, map(str, parts), number, folder if written.get["rows"] else None)
 
 

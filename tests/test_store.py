@@ -92,3 +92,11 @@ def test_only_the_asked_buckets_are_read(spark):
     store.merge_batch(spark, path, spark.createDataFrame(FIRST, SCHEMA))
     files = store.read_buckets(spark, path, [5]).inputFiles()
     assert files and all("store_bucket=5/" in file for file in files)
+
+
+def test_a_part_is_written_as_one_file_however_many_tasks_hold_its_rows(spark):
+    path = work_dir(spark, "few_files")
+    rows = spark.range(400).repartition(8).selectExpr("id", "cast(id % 3 as int) as part")
+    versions.replace_parts(rows, path, "part", [0, 1, 2])
+    stored = versions.read_parts(spark, path, "part")
+    assert stored.count() == 400 and len(stored.inputFiles()) == 3
