@@ -98,6 +98,7 @@ def form_change_alerts(
     available_now: bool = True,
     schema: StructType | None = None,
     config: ScoringConfig = DEFAULT,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Appends an alert to ``table``, exactly once, for each game that shows a lasting change of an attacker's scoring.
 
@@ -106,7 +107,7 @@ def form_change_alerts(
     with the player's career only.
     """
     attackers = profiles.filter((F.col("position") == config.position) & F.col("date_of_birth").isNotNull()).select("player_id")
-    typed = ingest.typed_appearances(file_stream(spark, landing, schema))
+    typed = ingest.typed_appearances(file_stream(spark, landing, schema, files_per_batch))
     games = typed.select("appearance_id", "player_id", "date", "minutes_played", "goals", "scraped_at")
     # A millisecond of delay, so that rows scraped at the same time in the next batch are not taken as late.
     games = games.withWatermark("scraped_at", "1 millisecond").join(attackers, "player_id")
