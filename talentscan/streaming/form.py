@@ -12,6 +12,7 @@ import datetime as dt
 import json
 import math
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -48,14 +49,16 @@ def _fresh_memory() -> dict:
 def _take(memory: dict, rows: pd.DataFrame) -> None:
     """Notes the earliest version of each game, and lets it wait if it counts."""
     seen = set(memory["seen"])
-    for row in rows.sort_values("scraped_at").itertuples():
-        if row.appearance_id in seen:
+    # Plain tuples: most players have few rows in a batch, for which pandas takes longer to sort than to hold them.
+    columns = (rows[c] for c in ("scraped_at", "appearance_id", "date", "minutes_played", "goals"))
+    for scraped_at, appearance, day, minutes, goals in sorted(zip(*columns), key=itemgetter(0)):
+        if appearance in seen:
             continue
-        seen.add(row.appearance_id)
-        if pd.notna(row.date) and pd.notna(row.goals) and pd.notna(row.minutes_played) and row.minutes_played > 0:
-            date = row.date.isoformat()[:10]
-            if row.scraped_at.timestamp() * 1000 < _due(date):
-                memory["waiting"].append([date, row.appearance_id, int(row.minutes_played), int(row.goals)])
+        seen.add(appearance)
+        if pd.notna(day) and pd.notna(goals) and pd.notna(minutes) and minutes > 0:
+            date = day.isoformat()[:10]
+            if scraped_at.timestamp() * 1000 < _due(date):
+                memory["waiting"].append([date, appearance, int(minutes), int(goals)])
     memory["seen"] = sorted(seen)
 
 
@@ -87,7 +90,8 @@ def _watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     state.update((json.dumps(memory),))
     if memory["waiting"]:  # woken up as soon as the stream has reached the end of the first game's time
         state.setTimeoutTimestamp(max(_due(memory["waiting"][0][0]) - 2, watermark + 1))
-    yield pd.DataFrame(found, columns=["appearance_id", "player_id", "date", "change", "usual_p90"])
+    if found:
+        yield pd.DataFrame(found, columns=["appearance_id", "player_id", "date", "change", "usual_p90"])
 
 
 def form_change_alerts(

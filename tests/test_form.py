@@ -1,8 +1,10 @@
 """Form alerts from a stream that stops and restarts, against a plain run over all games at once."""
 
 import datetime as dt
+import json
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from talentscan.operators import ingest
 from talentscan.plans.scouting import load_profiles
 from talentscan.session import work_dir
 from talentscan.sources.tables import read_table
-from talentscan.streaming.form import form_change_alerts
+from talentscan.streaming.form import _watch, form_change_alerts
 
 from .conftest import tables_dir
 
@@ -54,3 +56,29 @@ def test_alerts_match_a_plain_run(spark, folder):
     assert len(found) == len(expected) > 0
     assert {r.appearance_id: (r.player_id, r.date, r.change) for r in found} == {key: row[:3] for key, row in expected.items()}
     assert {r.appearance_id: r.usual_p90 for r in found} == pytest.approx({key: row[3] for key, row in expected.items()})
+
+
+class _NewPlayer:
+    """The state of a player who has not been seen yet."""
+
+    exists = hasTimedOut = False
+    kept = None
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def setTimeoutTimestamp(self, when):
+        pass
+
+    def update(self, kept):
+        self.kept = kept
+
+
+def test_players_without_alerts_send_no_rows_back():
+    # A made-up game, scraped twice: the earlier version counts.
+    day, scraped = dt.date(2024, 1, 1), pd.Timestamp(2024, 1, 2)
+    rows = [("1_7", day, 90, 3.0, scraped + pd.Timedelta(days=1)), ("1_7", day, 90, 1.0, scraped)]
+    state = _NewPlayer()
+    batch = pd.DataFrame(rows, columns=["appearance_id", "date", "minutes_played", "goals", "scraped_at"])
+    assert list(_watch((7,), iter([batch]), state)) == []
+    assert json.loads(state.kept[0])["waiting"] == [["2024-01-01", "1_7", 90, 1]]
