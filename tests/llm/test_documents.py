@@ -11,6 +11,7 @@ from talentscan.llm import grams, language, mixing, quality, sharding, toxicity
 from talentscan.llm.decontamination import benchmark_hits, hit_words
 from talentscan.llm.line_spread import without_boilerplate
 from talentscan.llm.near_duplicates import _compared, near_duplicates
+from talentscan.session import checkpoint_root
 
 KIND = "doc_id long, text string, source string, shard string, row_ string"
 
@@ -92,6 +93,28 @@ def test_shards_are_contiguous_and_even(spark):
     assert max(sizes.values()) - min(sizes.values()) <= 2 * max(len(r.text) for r in rows)
 
 
+def test_shards_keep_no_copy_of_the_texts(spark):
+    rng = random.Random(5)
+    texts = ["".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(3000)) for _ in range(60)]  # hardly compressible
+    documents = _documents(spark, texts)
+    path = spark._jvm.org.apache.hadoop.fs.Path(checkpoint_root(spark))
+    root = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    before = root.getContentSummary(path).getLength()
+    assert sharding.balanced_shards(documents, 5, F.length("text")).count() == len(texts)
+    assert root.getContentSummary(path).getLength() - before < 3000 * len(texts)
+
+
+def test_rows_equal_in_id_and_text_take_slots_of_their_own(spark):
+    rows = [(i, text) for i, text in [(1, "one"), (None, "none"), (2, "two"), (None, None)] for _ in range(3)] + [(2, "other")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    placed = sharding.balanced_shards(documents, 2, F.length("text"), tie=F.col("text")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in placed) == sorted((i or 0, t or "") for i, t in rows)
+    for shard in (0, 1):
+        own = sorted((r for r in placed if r.shard == shard), key=lambda r: r.slot)
+        assert [r.slot for r in own] == list(range(len(own)))
+        assert [(r.doc_id or 0, r.text or "") for r in own] == sorted((r.doc_id or 0, r.text or "") for r in own)
+
+
 def test_flow_repeats_only_what_fresh_words_cannot_fill():
     given = mixing.route({("a",): 100, ("a", "b"): 100, ("b",): 10}, {"a": 150, "b": 60}, 2)
     taken = {k: sum(v.values()) for k, v in given.items()}
