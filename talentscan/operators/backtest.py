@@ -37,11 +37,13 @@ def known_totals(
     run_dates: Sequence[dt.date],
     config: ScoringConfig = DEFAULT,
     seen: Callable[[Column], Column] = scraped_before,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """``players.player_totals`` at every run date (``as_of``), from the latest versions among the rows seen on that day.
 
     Takes typed appearances with all their versions. ``seen`` tells whether a
     row counts on a given day; once it does, it must count on all later days.
+    ``among`` narrows the result to the players it lists.
     """
     dates = _dates(run_dates)
     known = typed.select(
@@ -60,23 +62,37 @@ def known_totals(
     for counter in _COUNTERS:
         sums |= {counter: sign * F.coalesce(counter, F.lit(0)), f"{counter}_known": F.when(F.col(counter).isNotNull(), sign).otherwise(0)}
     yearly = changes.groupBy("player_id", "year", "as_of").agg(*[F.sum(total).alias(name) for name, total in sums.items()])
-    later = yearly.withColumn("as_of", F.explode(F.filter(dates, lambda day: day >= F.col("as_of"))))
-    later = later.groupBy("player_id", "year", "as_of").agg(*[F.sum(name).alias(name) for name in sums]).filter("appearances > 0")
+    if among is not None:
+        yearly = yearly.join(among.select("player_id"), "player_id", "left_semi")
+
+    # A year counts from the run date that brings its first appearance to the one that takes back its last.
+    within_year = Window.partitionBy("player_id", "year").orderBy("as_of")
+    yearly = yearly.withColumn("played", (F.sum("appearances").over(within_year) > 0).cast("int"))
+    begun = F.col("played") - F.coalesce(F.lag("played").over(within_year), F.lit(0))
+    yearly = yearly.withColumn("years", F.when(F.col("year").isNotNull(), begun).otherwise(0))
+    steps = yearly.groupBy("player_id", "as_of").agg(*[F.sum(name).alias(name) for name in [*sums, "years"]])
+    so_far = Window.partitionBy("player_id").orderBy("as_of")  # at most one row for each run date
+    running = steps.select(
+        "player_id", "as_of", F.lead("as_of").over(so_far).alias("until"), *[F.sum(name).over(so_far).alias(name) for name in [*sums, "years"]]
+    ).filter("appearances > 0")
 
     def total(counter: str) -> Column:
-        return F.when(F.sum(f"{counter}_known") > 0, F.sum(counter))
+        return F.when(F.col(f"{counter}_known") > 0, F.col(counter))
 
-    return later.groupBy("player_id", "as_of").agg(
+    holds = F.filter(dates, lambda day: (day >= F.col("as_of")) & (F.col("until").isNull() | (day < F.col("until"))))
+    return running.select(
+        "player_id",
+        F.explode(holds).alias("as_of"),
         total("minutes_played").alias("total_minutes"),
-        F.count("year").alias("distinct_years"),
-        F.sum("appearances").alias("appearances"),
+        F.col("years").alias("distinct_years"),
+        "appearances",
         total("goals").alias("total_goals"),
         total("assists").alias("total_assists"),
-        F.try_divide(total("yellow_cards"), F.sum("yellow_cards_known")).alias("mean_yellows"),
-        F.try_divide(total("red_cards"), F.sum("red_cards_known")).alias("mean_reds"),
+        F.try_divide(total("yellow_cards"), F.col("yellow_cards_known")).alias("mean_yellows"),
+        F.try_divide(total("red_cards"), F.col("red_cards_known")).alias("mean_reds"),
         total("yellow_cards").alias("total_yellows"),
         total("red_cards").alias("total_reds"),
-        F.sum("european_appearances").alias("european_appearances"),
+        "european_appearances",
     )
 
 

@@ -290,6 +290,13 @@ def weekly_run_dates(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
+def backfill_candidates(profiles: DataFrame, run_dates: Sequence[dt.date], config: ScoringConfig = DEFAULT) -> DataFrame:
+    """Attackers who can be in the age range on some run date."""
+    oldest = F.date_sub(S.as_date(min(run_dates)), int((config.max_age + 1) * 365.25) + 2)
+    youngest = F.date_sub(S.as_date(max(run_dates)), int(config.min_age * 365.25) - 2)
+    return profiles.filter((F.col("position") == config.position) & F.col("date_of_birth").between(oldest, youngest))
+
+
 def backfill_scores(
     profiles: DataFrame,
     totals: DataFrame,
@@ -314,12 +321,8 @@ def backfill_features(
 ) -> DataFrame:
     """``backfill_scores`` with the eight features behind each score."""
     dates = F.array(*[S.as_date(d) for d in run_dates])
-    # Only attackers who can be in the age range on some run date are multiplied by the dates.
-    oldest = F.date_sub(S.as_date(min(run_dates)), int((config.max_age + 1) * 365.25) + 2)
-    youngest = F.date_sub(S.as_date(max(run_dates)), int(config.min_age * 365.25) - 2)
-    candidates = profiles.filter(
-        (F.col("position") == config.position) & F.col("date_of_birth").between(oldest, youngest)
-    )
+    # Only they are multiplied by the dates.
+    candidates = backfill_candidates(profiles, run_dates, config)
     minutes_per_year = F.try_divide(F.col("total_minutes"), F.col("distinct_years"))
     per_date = candidates.join(totals.filter(minutes_per_year >= F.lit(float(config.min_minutes))), "player_id")
     if "as_of" not in totals.columns:

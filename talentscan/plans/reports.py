@@ -147,9 +147,9 @@ SEASON_ENDS = tuple(dt.date(year, 7, 1) for year in range(2015, 2026))
 
 def _grown_players(spark: SparkSession, tables_dir: str, run_dates: Sequence[dt.date]) -> DataFrame:
     """Scores and features as they were known on each run date, with the growth of the market value afterwards."""
-    typed = ingest.typed_appearances(read_table(spark, tables_dir, "appearances"))
-    totals = players.with_rates(backtest.known_totals(typed, run_dates))
-    scores = views.backfill_features(load_profiles(spark, tables_dir), totals, run_dates)
+    typed, profiles = ingest.typed_appearances(read_table(spark, tables_dir, "appearances")), load_profiles(spark, tables_dir)
+    totals = players.with_rates(backtest.known_totals(typed, run_dates, among=views.backfill_candidates(profiles, run_dates)))
+    scores = views.backfill_features(profiles, totals, run_dates)
     points = valuations.valuation_points(read_table(spark, tables_dir, "season_valuations"))
     return backtest.with_growth(scores, points, run_dates)
 
@@ -173,9 +173,10 @@ def report_restatements(
     """How rows that were scraped late, or corrected, have changed each weekly report since its run date."""
     dates, profiles = views.weekly_run_dates(first, last), load_profiles(spark, tables_dir)
     typed = ingest.typed_appearances(read_table(spark, tables_dir, "appearances"))
+    candidates = views.backfill_candidates(profiles, dates)
 
     def scores(seen) -> DataFrame:
-        return views.backfill_scores(profiles, players.with_rates(backtest.known_totals(typed, dates, seen=seen)), dates)
+        return views.backfill_scores(profiles, players.with_rates(backtest.known_totals(typed, dates, seen=seen, among=candidates)), dates)
 
     def played(day):
         return F.col("date") < day

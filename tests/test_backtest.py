@@ -96,3 +96,20 @@ def test_restatements_match_separate_runs(spark, folder):
             elif (then is None) != (now is None) or (then is not None and abs(then - now) > 1e-9):
                 expected[day, player] = ("changed", then, now)
         assert {key: row for key, row in found.items() if key[0] == day} == expected
+
+
+def test_known_totals_follow_a_correction_that_moves_a_game_to_another_year(spark):
+    # Made-up scrapes: the second corrects the date of the first, the third belongs to another player.
+    rows = [
+        ("1_7", 7, dt.date(2024, 12, 30), dt.datetime(2025, 1, 2), 90),
+        ("1_7", 7, dt.date(2025, 1, 1), dt.datetime(2025, 2, 2), 80),
+        ("2_7", 7, dt.date(2025, 1, 20), dt.datetime(2025, 1, 21), 10),
+        ("3_8", 8, dt.date(2025, 1, 1), dt.datetime(2025, 1, 2), 90),
+    ]
+    typed = spark.createDataFrame(rows, "appearance_id string, player_id long, date date, scraped_at timestamp, minutes_played int").selectExpr(
+        "*", "'GB1' competition_id", "0 goals", "0 assists", "0 yellow_cards", "0 red_cards"
+    )
+    days = [dt.date(2025, month, 1) for month in (1, 2, 3, 4)]
+    found = backtest.known_totals(typed, days, among=spark.createDataFrame([(7,)], "player_id long"))
+    got = sorted((r.player_id, r.as_of, r.total_minutes, r.distinct_years, r.appearances) for r in found.collect())
+    assert got == [(7, days[1], 100, 2, 2), (7, days[2], 90, 1, 2), (7, days[3], 90, 1, 2)]
