@@ -78,6 +78,13 @@ def replace_parts(df: DataFrame, path: str, column: str, parts: Iterable[int | s
     switch(df.sparkSession, path, map(str, parts), number, folder if written.get["rows"] else None)
 
 
+def replace_part(df: DataFrame, path: str, column: str, part: int | str) -> None:
+    """Replaces one part by all rows of ``df``, which need not hold the column."""
+    number, folder = new_folder(df.sparkSession, path)
+    df.write.parquet(f"{path}/{folder}/{column}={part}")
+    switch(df.sparkSession, path, [str(part)], number, folder)
+
+
 def read_parts(spark: SparkSession, path: str, column: str, parts: Iterable[int | str] | None = None) -> DataFrame | None:
     """The current rows of the given parts, or of all; None if there are none. Only their files are read."""
     folders = current_folders(spark, path)

@@ -1,43 +1,68 @@
-"""Per-bucket partial aggregates of current appearances, for incremental upkeep.
-
-The appearance store is partitioned by bucket. For each (bucket, player,
-calendar year) the partials table keeps row counts, sums and non-NULL counts.
-A batch that touches some buckets recomputes only those buckets' partials
-from the store, which is idempotent, so a replayed batch changes nothing.
-Player totals are then a roll-up of the compact partials table, with the
-same values as aggregating the appearances directly.
+"""Partial sums of current appearances, kept up to date batch by batch.
+
+The appearances of each batch are stored once, in a part of their own, and never
+rewritten. For each batch, player and calendar year the partials hold row counts,
+sums and non-NULL counts. Where a batch holds an appearance that an earlier one held
+too, its partials take back what the earlier version added. Parts are named by the
+number of their batch, so a replayed batch replaces its own parts. Player totals are
+a roll-up of all partials, with the same values as aggregating the appearances directly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentscan.config import DEFAULT, ScoringConfig
+from talentscan.operators.ingest import latest_version
 from talentscan.sources import versions
-from talentscan.sources.store import BUCKET_COLUMN, read_buckets
+from talentscan.sources.store import BUCKET_COLUMN, store_bucket
 
+BATCH_COLUMN = "batch"
 COUNTERS = ("goals", "assists", "minutes_played", "yellow_cards", "red_cards")
+_COUNTED = ("appearance_id", "scraped_at", "player_id", "date", "competition_id", *COUNTERS)
 
 
-def bucket_partials(stored: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
-    """Partials of stored current appearances (with their bucket column)."""
+def bucket_partials(stored: DataFrame, config: ScoringConfig = DEFAULT, sign: Column | int = 1) -> DataFrame:
+    """Partials of stored appearances; rows with a ``sign`` of -1 are taken away instead of added."""
     sums = []
     for c in COUNTERS:
-        sums += [F.sum(c).alias(f"{c}_sum"), F.count(c).alias(f"{c}_n")]
-    return stored.groupBy(BUCKET_COLUMN, "player_id", F.year("date").alias("year")).agg(
-        F.count(F.lit(1)).alias("rows"),
+        sums += [F.sum(F.col(c) * sign).alias(f"{c}_sum"), F.sum(F.col(c).isNotNull().cast("int") * sign).alias(f"{c}_n")]
+    return stored.groupBy("player_id", F.year("date").alias("year")).agg(
+        F.sum(F.lit(1) * sign).alias("rows"),
         *sums,
-        F.count_if(F.col("competition_id").isin(*config.european_codes)).alias("european"),
+        F.sum(F.when(F.col("competition_id").isin(*config.european_codes), F.lit(1) * sign).otherwise(0)).alias("european"),
     )
 
 
-def refresh_partials(spark: SparkSession, store_path: str, partials_path: str, touched: Sequence[int]) -> None:
-    """Recomputes the partials of the touched buckets, which the store holds, from their rows alone."""
-    fresh = bucket_partials(read_buckets(spark, store_path, touched))
-    versions.replace_parts(fresh, partials_path, BUCKET_COLUMN, touched)
+def add_batch(spark: SparkSession, store_path: str, partials_path: str, batch: DataFrame, number: int) -> None:
+    """Stores the appearances of a batch and what they change in the totals."""
+    rows = latest_version(batch, "appearance_id", "scraped_at").withColumn(BUCKET_COLUMN, store_bucket(F.col("appearance_id")))
+    versions.replace_part(rows, store_path, BATCH_COLUMN, number)
+    earlier = [part for part in versions.current_folders(spark, store_path) if int(part) < number]
+    fresh = versions.read_parts(spark, store_path, BATCH_COLUMN, [number])
+    stored = versions.read_parts(spark, store_path, BATCH_COLUMN, earlier)
+    if stored is None:
+        versions.replace_part(bucket_partials(fresh), partials_path, BATCH_COLUMN, number)
+        return
+    # Equal hashes of different ids do no harm: such rows are added and taken away again.
+    key = F.xxhash64("appearance_id").alias("key")
+    first, last = fresh.agg(F.min(BUCKET_COLUMN), F.max(BUCKET_COLUMN)).first()
+    stored = stored.filter(F.col(BUCKET_COLUMN).between(first, last)).select(*_COUNTED, key)
+    fresh = fresh.select(*_COUNTED, key)
+    before = latest_version(stored.join(fresh.select("key"), "key", "left_semi"), "appearance_id", "scraped_at").persist()
+    again = fresh.join(before.select("key"), "key", "left_semi").select(*before.columns)
+    after = latest_version(before.unionByName(again), "appearance_id", "scraped_at")
+    added, taken = fresh.unionByName(after), before.unionByName(again)
+    changes = added.withColumn("sign", F.lit(1)).unionByName(taken.withColumn("sign", F.lit(-1)))
+    versions.replace_part(bucket_partials(changes, sign=F.col("sign")), partials_path, BATCH_COLUMN, number)
+    before.unpersist()
+
+
+def current_appearances(spark: SparkSession, store_path: str) -> DataFrame:
+    """The latest version of each appearance stored by ``add_batch``."""
+    stored = versions.read_parts(spark, store_path, BATCH_COLUMN).drop(BATCH_COLUMN, BUCKET_COLUMN)
+    return latest_version(stored, "appearance_id", "scraped_at")
 
 
 def _total(c: str) -> F.Column:
@@ -47,7 +72,10 @@ def _total(c: str) -> F.Column:
 
 def player_totals_from_partials(partials: DataFrame) -> DataFrame:
     """The columns of ``players.player_totals``, rolled up from partials."""
-    return partials.groupBy("player_id").agg(
+    sums = [c for c in partials.columns if c not in ("player_id", "year", BATCH_COLUMN)]
+    years = partials.groupBy("player_id", "year").agg(*[F.sum(c).alias(c) for c in sums])
+    # A correction can take the last game out of a year, or away from a player.
+    return years.filter("rows > 0").groupBy("player_id").agg(
         _total("minutes_played").alias("total_minutes"),
         F.count_distinct("year").alias("distinct_years"),
         F.sum("rows").alias("appearances"),
